@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagweave.functions.text import utc_day
 from tagweave.operators import reshape
+from tagweave.operators.graph import connected_components
 from tagweave.operators.annotate import annotate, extract_distinct, extract_entities, spread
 from tagweave.operators.extractors import LexiconExtractor, PatternExtractor
 from tagweave.operators.labels import label_column_name
 from tagweave.operators.rows import filter_text
+from tagweave.session import ensure_checkpoint_dir
 from tagweave.sources.tables import read_table
 
 # The four fixed patterns of the shared-document jobs (Java regex syntax, case-sensitive).
@@ -181,3 +184,130 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
           row.distinct_texts, float(elapsed))],
         "rows_in bigint, rows_failed bigint, rows_null_or_empty bigint, rows_with_entity bigint, "
         "entities bigint, distinct_texts bigint, elapsed_seconds double")
+
+
+# --------------------------------------------------------------------------
+# Aggregates over extracted entities
+# --------------------------------------------------------------------------
+
+def _latest_with_entities(df: DataFrame, extractor, labels, threshold, carry: list[str]) -> DataFrame:
+    """Entities of each post's latest version, plus the carried columns.
+
+    Every row is extracted where it lies and only the compact entity arrays
+    are shuffled to pick each post's latest version, so texts never cross the
+    network.  Re-deliveries and superseded edits cost extraction time only.
+    """
+    ann = extract_entities(spread(df.select("post_id", "ingested_at", *carry, "text")), "text",
+                           extractor, labels, threshold)
+    packed = F.struct("ingested_at", *carry, "entities")
+    latest = ann.groupBy("post_id").agg(F.max_by(packed, "ingested_at").alias("_v"))
+    return latest.select("post_id", *[F.col(f"_v.{c}").alias(c) for c in ["ingested_at", *carry, "entities"]])
+
+
+def entity_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows, rows with an entity, and mentions of each pattern label."""
+    df = spread(posts(spark, data_dir).select("source_file", "text"))
+    ann = extract_entities(df, "text", pattern_extractor(spark, data_dir), PATTERN_LABELS, DEFAULT_THRESHOLD)
+    counts = [F.sum(F.size(reshape.texts_of_label("entities", l))).cast("long").alias(label_column_name(l))
+              for l in PATTERN_LABELS]
+    return ann.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.size("entities") > 0, 1)).alias("rows_with_entity"),
+        *counts)
+
+
+def entity_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pattern mentions and posts per UTC posting day and label, latest versions only."""
+    latest = _latest_with_entities(posts(spark, data_dir), pattern_extractor(spark, data_dir), PATTERN_LABELS,
+                                   DEFAULT_THRESHOLD, ["posted_at"])
+    ents = latest.where(F.col("posted_at").isNotNull()).select(
+        "post_id", utc_day("posted_at").alias("day"), F.explode("entities").alias("e"))
+    return ents.groupBy("day", F.col("e.label").alias("label")).agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_distinct("post_id").alias("posts"))
+
+
+def author_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary mentions and posts per author and label, latest versions only."""
+    latest = _latest_with_entities(posts(spark, data_dir), lexicon_extractor(spark, data_dir), LEXICON_LABELS,
+                                   DEFAULT_THRESHOLD, ["author"])
+    ents = latest.where(F.col("author").isNotNull()).select("author", "post_id", F.explode("entities").alias("e"))
+    return ents.groupBy("author", F.col("e.label").alias("label")).agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_distinct("post_id").alias("posts"))
+
+
+def _latest_lexicon_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = _latest_with_entities(posts(spark, data_dir), lexicon_extractor(spark, data_dir), LEXICON_LABELS,
+                                   DEFAULT_THRESHOLD, [])
+    return latest.select("post_id", F.explode("entities").alias("e")).select(
+        "post_id", F.col("e.label").alias("label"), F.lower("e.text").alias("entity"))
+
+
+def top_entities_per_label(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most mentioned (lower-cased) dictionary entities of each label.
+
+    The rank filter on a window lets Spark apply a per-task group limit
+    before the shuffle, so at most k rows per label leave each task.
+    """
+    counts = _latest_lexicon_mentions(spark, data_dir).groupBy("label", "entity").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_distinct("post_id").alias("posts"))
+    w = Window.partitionBy("label").orderBy(F.col("mentions").desc(), F.col("entity"))
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("label", "rank", "entity", "mentions", "posts"))
+
+
+MIN_SHARED_POSTS = 2
+
+
+def _node_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(a, b, n_posts): pairs of distinct nodes (label, entity) found in the same posts.
+
+    Each post's distinct nodes are sorted once and paired inside the row, so
+    the only shuffle is the pair count, combined map-side.  The pairs of one
+    post grow with the square of its distinct entities, which one text bounds.
+    """
+    mentions = _latest_lexicon_mentions(spark, data_dir)
+    nodes = mentions.groupBy("post_id").agg(
+        F.array_sort(F.collect_set(F.struct("label", "entity"))).alias("nodes"))
+    pairs = nodes.select("post_id", F.explode(F.flatten(F.transform(
+        "nodes", lambda a, i: F.transform(F.slice("nodes", i + 2, F.size("nodes")),
+                                           lambda b: F.struct(a.alias("a"), b.alias("b")))))).alias("p"))
+    return (pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("n_posts"))
+            .where(F.col("n_posts") >= MIN_SHARED_POSTS))
+
+
+def entity_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different entities mentioned together in at least two posts."""
+    return _node_pairs(spark, data_dir).select(
+        F.col("a.label").alias("label_a"), F.col("a.entity").alias("entity_a"),
+        F.col("b.label").alias("label_b"), F.col("b.entity").alias("entity_b"), "n_posts")
+
+
+def entity_cooccurrence_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of entities linked by repeated co-mention, named by their smallest node."""
+    cc = connected_components(_node_pairs(spark, data_dir), "a", "b")
+    sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return cc.join(sizes, "component").select(
+        F.col("node.label").alias("label"), F.col("node.entity").alias("entity"),
+        F.concat(F.col("component.label"), F.lit("|"), F.col("component.entity")).alias("component"),
+        "size")
+
+
+def approx_top_entities(spark: SparkSession, data_dir: str, share: float = 0.0075) -> DataFrame:
+    """Frequent dictionary entities over every posts row, in one pass over posts.
+
+    Mentions are counted per (label, lower-cased entity) with map-side
+    combining, so memory per task is bounded by its distinct entities and
+    the counts are exact (zero error).  The count table is checkpointed, its
+    total taken, and entities at or above ``share`` of all mentions kept; the
+    default lies between the 0.5% floor and the 1% guarantee.
+    """
+    ensure_checkpoint_dir(spark)
+    df = spread(posts(spark, data_dir).select("text"))
+    ann = extract_entities(df, "text", lexicon_extractor(spark, data_dir), LEXICON_LABELS, DEFAULT_THRESHOLD)
+    counts = (ann.select(F.explode("entities").alias("e"))
+              .groupBy(F.col("e.label").alias("label"), F.lower("e.text").alias("entity"))
+              .agg(F.count(F.lit(1)).alias("n"))).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= F.lit(share * total)).select(
+        "label", "entity", F.col("n").cast("double").alias("approx_mentions"))
