@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagweave.operators import reshape
 from tagweave.operators.annotate import extract_entities, spread
 from tagweave.operators.labels import label_column_name
 from tagweave.plans.annotation import FILE_LABELS, PATTERN_LABELS, DEFAULT_THRESHOLD, pattern_extractor
 from tagweave.session import scratch_path
+from tagweave.sinks.csv import read_csv, write_csv
 from tagweave.sinks.folders import output_folder, write_per_file
+from tagweave.sinks.xlsx import read_xlsx_folder, truncate_texts, write_xlsx
 from tagweave.sources import uploads as U
 from tagweave.sources.tables import read_table
 
@@ -188,3 +191,48 @@ def file_label_columns() -> list[str]:
 
 
 __all__ = ["annotate_file_set", "output_folder"]
+
+
+# --------------------------------------------------------------------------
+# Round trips and file folders
+# --------------------------------------------------------------------------
+
+def csv_roundtrip_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV to ``path`` and read it back with the same schema."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
+def xlsx_roundtrip_table(pairs: DataFrame, path: str) -> DataFrame:
+    """Export (post_id, text) to workbooks under ``path`` and read them back.
+
+    Texts over the cell limit are cut and flagged in a ``truncated`` column
+    written alongside them.
+    """
+    flagged = truncate_texts(pairs, ["text"], flag="truncated")
+    write_xlsx(flagged, path, text_columns=["text"])
+    schema = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("text", T.StringType()),
+                           T.StructField("truncated", T.BooleanType())])
+    return read_xlsx_folder(pairs.sparkSession, path, schema)
+
+
+def annotate_csv_folder(spark: SparkSession, data_dir: str, input_dir: str, output_dir: str | None = None,
+                        labels: list[str] | None = None, threshold: float = FILE_THRESHOLD) -> DataFrame:
+    """Annotate every row of the CSV files under ``input_dir`` with the file pattern labels.
+
+    Files are laid out one folder per source file (``source_file=<name>``), so
+    the source file comes from partition discovery.  With ``output_dir``,
+    each file's annotated rows are written as CSV and as XLSX into
+    ``<stem>_entities_output``.
+    """
+    labels = labels or FILE_LABELS
+    schema = "post_id bigint, ingested_at timestamp, text string"
+    rows = spread(read_csv(spark, input_dir, schema, basePath=input_dir))
+    ann = extract_entities(rows, "text", pattern_extractor(spark, data_dir), labels, threshold)
+    out = reshape.to_wide(ann, "entities", labels).select(
+        "source_file", "post_id", "ingested_at", "text", *[label_column_name(l) for l in labels])
+    if output_dir:
+        write_per_file(out, "source_file", output_dir + "/csv")
+        write_xlsx(out.withColumn("_folder", output_folder(F.col("source_file"))).drop("source_file"),
+                   output_dir + "/xlsx", folder_column="_folder")
+    return out

@@ -31,13 +31,13 @@ def dedupe_span_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_SPAN_RETRIES_SQL = """
-SELECT run_id, post_id, start, "end", label,
-       arg_min(span_id, (emitted_at, span_id)) AS span_id,
-       arg_min(text, (emitted_at, span_id)) AS text,
-       arg_min(score, (emitted_at, span_id)) AS score,
-       min(emitted_at) AS emitted_at,
-       count(*) AS n_copies
-FROM spans GROUP BY run_id, post_id, start, "end", label
+SELECT run_id, post_id, start, "end", label, k.span_id, k.text, k.score, k.emitted_at, n_copies
+FROM (
+  SELECT run_id, post_id, start, "end", label,
+         arg_min({'span_id': span_id, 'text': text, 'score': score, 'emitted_at': emitted_at},
+                 (emitted_at, span_id)) AS k,
+         count(*) AS n_copies
+  FROM spans GROUP BY run_id, post_id, start, "end", label)
 """
 
 
