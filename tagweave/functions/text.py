@@ -58,3 +58,17 @@ def microseconds(ts) -> Column:
 def utc_day(ts) -> Column:
     """UTC calendar day of a timestamp, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def evaluate_once(c: Column) -> Column:
+    """Mark an expensive column so the optimizer evaluates it exactly once.
+
+    The optimizer pushes filters through projections by copying the
+    expressions they use (for instance the ``size(x) > 0`` filter it infers
+    for ``explode``), which would run an extraction twice, the second time
+    before any repartition.  Guarding the value with a condition on the
+    partition id (always true, but not deterministic to the optimizer) keeps
+    the projection in place; filters on the input still run first when they
+    are written before it.
+    """
+    return F.when(F.spark_partition_id() >= F.lit(0), c)

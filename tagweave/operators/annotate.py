@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tagweave.functions.text import as_col
+from tagweave.functions.text import as_col, evaluate_once
 from tagweave.operators import reshape
 from tagweave.operators.extractors import check_extractor
 from tagweave.operators.labels import normalize_labels
@@ -43,8 +43,12 @@ def extract_entities(df: DataFrame, text_col: str, extractor, labels: Sequence[s
                      resolve: bool = True) -> DataFrame:
     """Adds ``out`` (array of entity structs) and optionally an error column."""
     labels = normalize_labels(labels)
-    res = extractor.extract(F.col(text_col).cast("string"), labels, threshold, resolve=resolve)
-    out_df = df.withColumn(RESULT_COL, res)
+    if hasattr(extractor, "extract_frame"):
+        out_df = extractor.extract_frame(df, text_col, labels, threshold, RESULT_COL, resolve=resolve)
+    else:
+        res = extractor.extract(F.col(text_col).cast("string"), labels, threshold, resolve=resolve)
+        out_df = df.withColumn(RESULT_COL, res)
+    out_df = out_df.withColumn(RESULT_COL, evaluate_once(F.col(RESULT_COL)))
     cols = {out: F.col(f"{RESULT_COL}.entities")}
     if error_col:
         cols[error_col] = F.col(f"{RESULT_COL}.error")

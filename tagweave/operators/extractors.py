@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagweave.functions.regex import InvalidPatternError, check_patterns
-from tagweave.functions.text import as_col
+from tagweave.functions.text import as_col, evaluate_once
 from tagweave.operators.entities import (
     ENTITIES,
     ENTITY,
@@ -86,14 +86,21 @@ class Rule:
 def rule_matches(text: Column, pattern: str) -> Column:
     """All non-overlapping matches of a Java regex, left to right, with offsets.
 
-    ``split`` and ``regexp_extract_all`` drive the same ``Matcher.find`` loop, so
-    the i-th match starts after the first i pieces and the first i-1 matches.
-    ``split`` drops an empty match at position 0; the pieces are re-aligned
-    when that happened.  Returns ``array<struct<start, end, text>>`` with empty
-    matches removed.
+    Returns ``array<struct<start, end, text>>`` with empty matches removed.
+    As a single expression it evaluates the regex more than once; extraction
+    over a DataFrame uses :meth:`PatternExtractor.extract_frame`, which runs
+    each regex pass once.
+    """
+    return matches_from(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1))
+
+
+def matches_from(found: Column, pieces: Column) -> Column:
+    """Offsets of matches from ``regexp_extract_all`` and ``split`` of one regex.
+
+    Both drive the same ``Matcher.find`` loop, so the i-th match starts after
+    the first i pieces and the first i-1 matches.  ``split`` drops an empty
+    match at position 0; the pieces are re-aligned when that happened.
     """
-    pieces = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.when(F.size(pieces) == F.size(found), F.concat(F.array(F.lit("")), pieces)).otherwise(pieces)
     pairs = F.zip_with(found, pieces, lambda m, p: F.struct(
         F.length(p).alias("pl"), F.length(m).alias("ml"), m.alias("m")))
@@ -173,6 +180,34 @@ class PatternExtractor:
         ents = resolve_overlaps(cands) if resolve else keep_all(cands)
         return _result(ents, text, self.max_chars)
 
+    def extract_frame(self, df: DataFrame, text_col: str, labels: Sequence[str], threshold: float,
+                      out: str, resolve: bool = True) -> DataFrame:
+        """Adds ``out`` (the result struct), running each regex pass exactly once.
+
+        The matches and the pieces between them are projected first; the
+        optimizer keeps that projection apart because its columns are used
+        several times, so no regex is evaluated twice.
+        """
+        rules = self.active_rules(labels, threshold)
+        ranks = label_ranks(labels)
+        text = F.col(text_col)
+        if self.max_chars is not None:
+            text = F.when(F.coalesce(F.length(text) <= F.lit(self.max_chars), F.lit(True)), text)
+        passes = {}
+        for i, r in enumerate(rules):
+            passes[f"_rx_m{i}"] = evaluate_once(F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)))
+            passes[f"_rx_p{i}"] = evaluate_once(F.split(text, r.pattern, -1))
+        staged = df.withColumns(passes) if passes else df
+        parts = [F.transform(matches_from(F.col(f"_rx_m{i}"), F.col(f"_rx_p{i}")), _rule_candidate(r, ranks[r.label]))
+                 for i, r in enumerate(rules)]
+        if not parts:
+            cands = empty_candidates()
+        else:
+            cands = F.coalesce(F.concat(*parts) if len(parts) > 1 else parts[0], empty_candidates())
+        staged = staged.withColumn("_rx_c", cands).drop(*passes.keys())
+        ents = resolve_overlaps(F.col("_rx_c")) if resolve else keep_all(F.col("_rx_c"))
+        return staged.withColumn(out, _result(ents, F.col(text_col), self.max_chars)).drop("_rx_c")
+
     def label_matches(self, text, label: str) -> Column:
         """Matches of one label's rules on their own, joined left to right.
 
