@@ -382,3 +382,159 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     denom = 2 * both + oa + ob
     return out.select("annotator_a", "annotator_b", "shared_posts", both.alias("both"), oa.alias("only_a"),
                       ob.alias("only_b"), F.when(denom > 0, 2 * both / denom).alias("agreement"))
+
+
+# --------------------------------------------------------------------------
+# SQL statements of the same results, used to check the jobs
+# --------------------------------------------------------------------------
+
+# Clean spans: de-duplicated retries whose kept span_id passes the consistency check.
+CLEAN_SPANS_SQL_PREFIX = """
+WITH refs AS (
+  SELECT post_id, arg_min({'t': text}, ingested_at).t AS ref_text FROM posts GROUP BY post_id),
+rl AS (
+  SELECT DISTINCT r.run_id, l.label FROM ner_runs r JOIN label_sets l ON l.set_id = r.label_set_id
+  WHERE l.label IS NOT NULL),
+one AS (SELECT DISTINCT ON (span_id) * FROM spans),
+chk AS (
+  SELECT o.span_id, o.run_id, o.post_id,
+    CASE WHEN f.ref_text IS NULL THEN 'unknown post'
+         WHEN o.start < 0 OR o."end" <= o.start OR o."end" > length(f.ref_text) THEN 'bad offsets'
+         WHEN o.text IS NULL THEN 'null text'
+         WHEN o.text <> substring(f.ref_text, o.start + 1, o."end" - o.start) THEN 'text mismatch'
+         WHEN rl.label IS NULL THEN 'label not requested' END AS reason
+  FROM one o LEFT JOIN refs f USING (post_id) LEFT JOIN rl ON rl.run_id = o.run_id AND rl.label = o.label),
+dd AS (
+  SELECT run_id, post_id, start, "end", label, k.span_id, k.text, k.score FROM (
+    SELECT run_id, post_id, start, "end", label,
+           arg_min({'span_id': span_id, 'text': text, 'score': score}, (emitted_at, span_id)) AS k
+    FROM spans GROUP BY run_id, post_id, start, "end", label)),
+clean AS (
+  SELECT dd.*, n.threshold FROM dd JOIN ner_runs n USING (run_id)
+  WHERE dd.span_id IN (SELECT span_id FROM chk WHERE reason IS NULL)),
+kept AS (SELECT * FROM clean WHERE score > threshold),
+ok AS (SELECT DISTINCT run_id, post_id FROM run_rows WHERE status = 'ok')
+"""
+
+SPAN_CONSISTENCY_CHECK_SQL = CLEAN_SPANS_SQL_PREFIX + """
+SELECT span_id, run_id, post_id, reason IS NULL AS valid, reason FROM chk
+"""
+
+LABEL_MENTION_COUNTS_SQL = CLEAN_SPANS_SQL_PREFIX + """
+SELECT run_id, label, count(*) AS mentions, count(DISTINCT post_id) AS posts,
+       count(DISTINCT text) AS distinct_texts
+FROM kept GROUP BY run_id, label
+"""
+
+THRESHOLD_SWEEP_SQL = CLEAN_SPANS_SQL_PREFIX + """
+SELECT t.threshold, c.label, count(*) AS n_spans
+FROM clean c JOIN (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS threshold) t
+  ON c.score > t.threshold
+GROUP BY t.threshold, c.label
+"""
+
+SPANS_TO_WIDE_SQL = CLEAN_SPANS_SQL_PREFIX + """
+, r1 AS (SELECT run_id FROM ner_runs WHERE label_set_id = 1)
+SELECT o.run_id, o.post_id,
+  coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'drug name'), '') AS drug_name,
+  coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'manufacturer'), '') AS manufacturer,
+  coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'symptom'), '') AS symptom,
+  coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'agency'), '') AS agency
+FROM ok o JOIN r1 USING (run_id) LEFT JOIN kept k ON k.run_id = o.run_id AND k.post_id = o.post_id
+GROUP BY o.run_id, o.post_id
+"""
+
+MERGE_RUN_ANNOTATIONS_SQL = CLEAN_SPANS_SQL_PREFIX + """
+, r1 AS (SELECT run_id, started_at FROM ner_runs WHERE label_set_id = 1),
+chosen AS (
+  SELECT o.post_id, arg_max(o.run_id, (r1.started_at, o.run_id)) AS run_id
+  FROM ok o JOIN r1 USING (run_id) GROUP BY o.post_id),
+p AS (SELECT DISTINCT post_id FROM posts)
+SELECT p.post_id, c.run_id,
+  CASE WHEN c.run_id IS NOT NULL THEN coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'drug name'), '') END AS drug_name,
+  CASE WHEN c.run_id IS NOT NULL THEN coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'manufacturer'), '') END AS manufacturer,
+  CASE WHEN c.run_id IS NOT NULL THEN coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'symptom'), '') END AS symptom,
+  CASE WHEN c.run_id IS NOT NULL THEN coalesce(string_agg(k.text, ', ' ORDER BY k.start, k."end") FILTER (WHERE k.label = 'agency'), '') END AS agency
+FROM p LEFT JOIN chosen c USING (post_id) LEFT JOIN kept k ON k.run_id = c.run_id AND k.post_id = p.post_id
+GROUP BY p.post_id, c.run_id
+"""
+
+COMPARE_RUN_PAIRS_SQL = CLEAN_SPANS_SQL_PREFIX + """
+, pairs AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b FROM ner_runs a JOIN ner_runs b
+    ON a.label_set_id = b.label_set_id AND a.run_id < b.run_id),
+shared AS (
+  SELECT p.run_a, p.run_b, oa.post_id FROM pairs p
+  JOIN ok oa ON oa.run_id = p.run_a JOIN ok ob ON ob.run_id = p.run_b AND ob.post_id = oa.post_id),
+ka AS (SELECT s.run_a, s.run_b, k.post_id, k.start, k."end", k.label FROM shared s
+       JOIN kept k ON k.run_id = s.run_a AND k.post_id = s.post_id),
+kb AS (SELECT s.run_a, s.run_b, k.post_id, k.start, k."end", k.label FROM shared s
+       JOIN kept k ON k.run_id = s.run_b AND k.post_id = s.post_id),
+cmp AS (
+  SELECT coalesce(ka.run_a, kb.run_a) AS run_a, coalesce(ka.run_b, kb.run_b) AS run_b,
+         count(*) FILTER (WHERE ka.run_a IS NOT NULL AND kb.run_a IS NOT NULL) AS both,
+         count(*) FILTER (WHERE kb.run_a IS NULL) AS only_a,
+         count(*) FILTER (WHERE ka.run_a IS NULL) AS only_b
+  FROM ka FULL OUTER JOIN kb USING (run_a, run_b, post_id, start, "end", label)
+  GROUP BY 1, 2)
+SELECT s.run_a, s.run_b, count(*) AS shared_posts, coalesce(max(c.both), 0) AS both,
+       coalesce(max(c.only_a), 0) AS only_a, coalesce(max(c.only_b), 0) AS only_b
+FROM shared s LEFT JOIN cmp c USING (run_a, run_b) GROUP BY s.run_a, s.run_b
+"""
+
+GOLD_EVALUATION_SQL = CLEAN_SPANS_SQL_PREFIX + """
+, gold AS (SELECT DISTINCT post_id, start, "end", label FROM gold_spans),
+evals AS (SELECT * FROM ok WHERE post_id IN (SELECT post_id FROM gold)),
+labs AS (
+  SELECT DISTINCT r.run_id, l.label FROM ner_runs r JOIN label_sets l ON l.set_id = r.label_set_id
+  WHERE l.label IS NOT NULL AND NOT regexp_matches(l.label, '^\\s*$')),
+preds AS (
+  SELECT k.run_id, k.label, g.post_id IS NOT NULL AS hit FROM kept k
+  JOIN evals e ON e.run_id = k.run_id AND e.post_id = k.post_id
+  JOIN labs ON labs.run_id = k.run_id AND labs.label = k.label
+  LEFT JOIN gold g ON g.post_id = k.post_id AND g.start = k.start AND g."end" = k."end" AND g.label = k.label),
+g_runs AS (
+  SELECT e.run_id, g.label, count(*) AS n_gold FROM gold g JOIN evals e USING (post_id)
+  JOIN labs ON labs.run_id = e.run_id AND labs.label = g.label GROUP BY 1, 2),
+c AS (
+  SELECT labs.run_id, labs.label,
+    (SELECT count(*) FROM preds p WHERE p.run_id = labs.run_id AND p.label = labs.label AND p.hit) AS tp,
+    (SELECT count(*) FROM preds p WHERE p.run_id = labs.run_id AND p.label = labs.label AND NOT p.hit) AS fp,
+    coalesce((SELECT n_gold FROM g_runs g WHERE g.run_id = labs.run_id AND g.label = labs.label), 0) AS n_gold
+  FROM labs),
+m AS (
+  SELECT run_id, label, tp, fp, n_gold - tp AS fn,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN n_gold > 0 THEN tp / n_gold END AS recall
+  FROM c)
+SELECT run_id, label, tp, fp, fn, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""
+
+ANNOTATOR_AGREEMENT_SQL = """
+WITH marks AS (SELECT DISTINCT annotator, post_id, start, "end", label FROM gold_spans),
+who AS (SELECT DISTINCT annotator, post_id FROM marks),
+pairs AS (
+  SELECT a.annotator AS annotator_a, b.annotator AS annotator_b, a.post_id
+  FROM who a JOIN who b ON a.post_id = b.post_id AND a.annotator < b.annotator),
+ma AS (SELECT p.annotator_a, p.annotator_b, m.post_id, m.start, m."end", m.label
+       FROM pairs p JOIN marks m ON m.annotator = p.annotator_a AND m.post_id = p.post_id),
+mb AS (SELECT p.annotator_a, p.annotator_b, m.post_id, m.start, m."end", m.label
+       FROM pairs p JOIN marks m ON m.annotator = p.annotator_b AND m.post_id = p.post_id),
+cmp AS (
+  SELECT coalesce(ma.annotator_a, mb.annotator_a) AS annotator_a,
+         coalesce(ma.annotator_b, mb.annotator_b) AS annotator_b,
+         count(*) FILTER (WHERE ma.post_id IS NOT NULL AND mb.post_id IS NOT NULL) AS both,
+         count(*) FILTER (WHERE mb.post_id IS NULL) AS only_a,
+         count(*) FILTER (WHERE ma.post_id IS NULL) AS only_b
+  FROM ma FULL OUTER JOIN mb USING (annotator_a, annotator_b, post_id, start, "end", label)
+  GROUP BY 1, 2),
+s AS (SELECT annotator_a, annotator_b, count(*) AS shared_posts FROM pairs GROUP BY 1, 2)
+SELECT s.annotator_a, s.annotator_b, s.shared_posts, coalesce(c.both, 0) AS both,
+       coalesce(c.only_a, 0) AS only_a, coalesce(c.only_b, 0) AS only_b,
+       CASE WHEN 2 * coalesce(c.both, 0) + coalesce(c.only_a, 0) + coalesce(c.only_b, 0) > 0
+            THEN 2 * coalesce(c.both, 0) / (2 * coalesce(c.both, 0) + coalesce(c.only_a, 0) + coalesce(c.only_b, 0))
+       END AS agreement
+FROM s LEFT JOIN cmp c USING (annotator_a, annotator_b)
+"""

@@ -17,6 +17,14 @@ CASES = [
     (runs.run_failed_rows, runs.RUN_FAILED_ROWS_SQL),
     (runs.run_progress_report, runs.RUN_PROGRESS_REPORT_SQL),
     (runs.lexicon_from_gold, runs.LEXICON_FROM_GOLD_SQL),
+    (runs.span_consistency_check, runs.SPAN_CONSISTENCY_CHECK_SQL),
+    (runs.label_mention_counts, runs.LABEL_MENTION_COUNTS_SQL),
+    (runs.threshold_sweep, runs.THRESHOLD_SWEEP_SQL),
+    (runs.spans_to_wide, runs.SPANS_TO_WIDE_SQL),
+    (runs.merge_run_annotations, runs.MERGE_RUN_ANNOTATIONS_SQL),
+    (runs.compare_run_pairs, runs.COMPARE_RUN_PAIRS_SQL),
+    (runs.gold_evaluation, runs.GOLD_EVALUATION_SQL),
+    (runs.annotator_agreement, runs.ANNOTATOR_AGREEMENT_SQL),
     (rows.filter_text_regex, rows.FILTER_TEXT_REGEX_SQL),
     (rows.head_n, rows.HEAD_N_SQL),
     (rows.sample_n, rows.SAMPLE_N_SQL),
