@@ -73,6 +73,7 @@ def annotate(df: DataFrame, text_col: str, labels: Sequence[str], extractor, thr
         df = filter_text(df, text_col, filter_pattern, literal=literal)
     if dedupe:
         ann = extract_distinct(df, text_col, extractor, labels, threshold)
+        ann = ann.select(*df.columns, "_entities", "_error")
     else:
         ann = extract_entities(df, text_col, extractor, labels, threshold, out="_entities", error_col="_error")
     if status:
@@ -98,19 +99,21 @@ def extract_distinct(df: DataFrame, text_col: str, extractor, labels: Sequence[s
                      threshold: float) -> DataFrame:
     """Extract each distinct non-null text once and attach the result to its rows.
 
-    The distinct texts are found with a partial (map-side) aggregation, so a
-    text repeated in many rows is shuffled once per map task.  Results are
-    joined back on a SHA-256 key of the text rather than the text itself,
-    which keeps the result side of the join small; adaptive execution
-    broadcasts it when it turns out small and splits hot keys (one message
-    repeated in many rows) on the row side.
+    Texts are keyed by their SHA-256 digest.  The distinct texts are found
+    with a partial (map-side) aggregation, so a text repeated in many rows
+    leaves each map task once.  The rows then travel to the join with only
+    their key, and the text comes back from the result side, so the join
+    shuffles small rows on the hot side: a message repeated in a third of
+    all rows costs a key per row, and adaptive execution splits that skewed
+    key across tasks or broadcasts the results when they turn out small.
     """
     key = F.sha2(F.col(text_col).cast("string"), 256)
-    texts = df.select(F.col(text_col).cast("string").alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    results = extract_entities(texts, "_t", extractor, labels, threshold, out="_entities", error_col="_error")
-    results = results.select(F.sha2(F.col("_t"), 256).alias("_k"), "_entities", "_error")
-    rows = df.withColumn("_k", key)
-    joined = rows.join(results, on="_k", how="left").drop("_k")
+    texts = (df.select(F.col(text_col).cast("string").alias("_t")).where(F.col("_t").isNotNull())
+             .groupBy(F.sha2("_t", 256).alias("_k")).agg(F.any_value("_t").alias("_t")))
+    results = extract_entities(spread(texts), "_t", extractor, labels, threshold, out="_entities",
+                               error_col="_error")
+    rows = df.withColumn("_k", key).drop(text_col)
+    joined = rows.join(results.withColumnRenamed("_t", text_col), on="_k", how="left").drop("_k")
     from tagweave.operators.entities import empty_entities
     return joined.withColumn("_entities", F.coalesce(F.col("_entities"), empty_entities()))
 

@@ -120,6 +120,37 @@ def matches_from(found: Column, pieces: Column) -> Column:
     return F.aggregate(pairs, zero, step, lambda acc: acc["out"])
 
 
+# Marker characters framing each match in a single regexp_replace pass.  A
+# text that already holds either one takes the two-pass path instead.
+_OPEN, _CLOSE = "\u0000", "\u0001"
+
+
+def marked_matches(parts: Column) -> Column:
+    """Offsets of matches from a text whose matches were framed by markers.
+
+    ``parts`` is the marked text split at the closing marker: every part but
+    the last is the text before a match, the opening marker and the match.
+    """
+    framed = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+    pairs = F.transform(framed, lambda p: F.struct(
+        (F.instr(p, _OPEN) - 1).alias("pl"), (F.length(p) - F.instr(p, _OPEN)).alias("ml"),
+        F.substring_index(p, _OPEN, -1).alias("m")))
+    span_t = T.ArrayType(T.StructType([
+        T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+        T.StructField("text", T.StringType())]))
+    zero = F.struct(F.lit(0).alias("pos"), F.array().cast(span_t).alias("out"))
+
+    def step(acc, x):
+        start = acc["pos"] + x["pl"]
+        end = start + x["ml"]
+        span = F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"), x["m"].alias("text"))
+        return F.struct(
+            end.cast("int").alias("pos"),
+            F.when(x["ml"] > 0, F.concat(acc["out"], F.array(span))).otherwise(acc["out"]).alias("out"))
+
+    return F.aggregate(pairs, zero, step, lambda acc: acc["out"])
+
+
 def _rule_candidate(rule: Rule, rank: int):
     def make(m):
         return candidate(m["start"], m["end"], m["text"], F.lit(rule.label), F.lit(float(rule.score)),
@@ -193,12 +224,19 @@ class PatternExtractor:
         text = F.col(text_col)
         if self.max_chars is not None:
             text = F.when(F.coalesce(F.length(text) <= F.lit(self.max_chars), F.lit(True)), text)
+        # One regexp_replace pass frames every match with marker characters;
+        # texts already holding a marker take the split/extract pair instead.
+        plain = ~(text.contains(_OPEN) | text.contains(_CLOSE))
         passes = {}
         for i, r in enumerate(rules):
-            passes[f"_rx_m{i}"] = evaluate_once(F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0)))
-            passes[f"_rx_p{i}"] = evaluate_once(F.split(text, r.pattern, -1))
+            marked = F.regexp_replace(text, r.pattern, _OPEN + "$0" + _CLOSE)
+            passes[f"_rx_k{i}"] = evaluate_once(F.when(plain, F.split(marked, _CLOSE, -1)))
+            passes[f"_rx_m{i}"] = evaluate_once(F.when(~plain, F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0))))
+            passes[f"_rx_p{i}"] = evaluate_once(F.when(~plain, F.split(text, r.pattern, -1)))
         staged = df.withColumns(passes) if passes else df
-        parts = [F.transform(matches_from(F.col(f"_rx_m{i}"), F.col(f"_rx_p{i}")), _rule_candidate(r, ranks[r.label]))
+        parts = [F.transform(F.coalesce(marked_matches(F.col(f"_rx_k{i}")),
+                                        matches_from(F.col(f"_rx_m{i}"), F.col(f"_rx_p{i}"))),
+                             _rule_candidate(r, ranks[r.label]))
                  for i, r in enumerate(rules)]
         if not parts:
             cands = empty_candidates()

@@ -120,22 +120,25 @@ def annotate_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate(df, "text", PATTERN_LABELS, ext, DEFAULT_THRESHOLD, form="wide")
 
 
-def _version_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts(spark, data_dir).select(*VERSION_KEY, "text").dropDuplicates(VERSION_KEY)
+def _version_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary entities of every post version.
+
+    Each row is extracted where it lies and re-deliveries are dropped
+    afterwards by key, so only the compact entity arrays are shuffled.
+    """
+    df = spread(posts(spark, data_dir).select(*VERSION_KEY, "text"))
+    ann = extract_entities(df, "text", lexicon_extractor(spark, data_dir), LEXICON_LABELS, DEFAULT_THRESHOLD)
+    return ann.select(*VERSION_KEY, "entities").dropDuplicates(VERSION_KEY)
 
 
 def annotate_label_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One array of entity texts per dictionary label for every post version."""
-    df = spread(_version_rows(spark, data_dir))
-    out = annotate(df, "text", LEXICON_LABELS, lexicon_extractor(spark, data_dir), DEFAULT_THRESHOLD,
-                   form="arrays")
-    return out.drop("text")
+    return reshape.to_arrays(_version_entities(spark, data_dir), "entities", LEXICON_LABELS)
 
 
 def entities_of_one_label(spark: SparkSession, data_dir: str, label: str = "symptom") -> DataFrame:
     """Texts of one label's entities after extraction with the full label list."""
-    df = spread(_version_rows(spark, data_dir))
-    ann = extract_entities(df, "text", lexicon_extractor(spark, data_dir), LEXICON_LABELS, DEFAULT_THRESHOLD)
+    ann = _version_entities(spark, data_dir)
     return ann.select(*VERSION_KEY, reshape.texts_of_label("entities", label).alias(label + "s"))
 
 
@@ -143,7 +146,8 @@ def annotate_distinct_texts(spark: SparkSession, data_dir: str, threshold: float
     """Dictionary annotation extracting each distinct text once, attached to every row."""
     df = posts(spark, data_dir).select(*VERSION_KEY, "text")
     ann = extract_distinct(df, "text", lexicon_extractor(spark, data_dir), LEXICON_LABELS, threshold)
-    return reshape.to_wide(ann.drop("_error"), "_entities", LEXICON_LABELS)
+    out = reshape.to_wide(ann.drop("_error"), "_entities", LEXICON_LABELS)
+    return out.select(*VERSION_KEY, "text", *[label_column_name(l) for l in LEXICON_LABELS])
 
 
 def error_tolerant_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("text").isNull() | (F.col("text") == ""), 1)).alias("rows_null_or_empty"),
         F.count(F.when(ok & (n_ent > 0), 1)).alias("rows_with_entity"),
         F.sum(F.when(ok, n_ent).otherwise(0)).cast("long").alias("entities"),
-        F.count_distinct("text").alias("distinct_texts"),
+        F.count_distinct(F.sha2("text", 256)).alias("distinct_texts"),
     ).first()
     elapsed = time.time() - t0
     return spark.createDataFrame(

@@ -81,13 +81,15 @@ def test_hand_made_gazetteer_fixture(spark):
 
 def test_pattern_offsets_astral_and_empty_matches(spark):
     # Made-up texts with an emoji before the match and a pattern that can match empty.
-    df = spark.createDataFrame([("😀 a@b.co x a@b.co",), ("baa",), (None,), ("",)], "text string")
+    df = spark.createDataFrame([("😀 a@b.co x a@b.co",), ("baa",), (None,), ("",), ("\x00 a@b.co\x01",)],
+                               "text string")
     ext = PatternExtractor([(1, "email", r"[a-z]+@[a-z]+\.[a-z]+", 0.9), (2, "as", "a*", 0.5)])
     got = extract_entities(df, "text", ext, ["email", "as"], 0.4).collect()
     by_text = {r.text: [(e.start, e.end, e.text, e.label) for e in r.entities] for r in got}
     assert by_text["😀 a@b.co x a@b.co"] == [(2, 8, "a@b.co", "email"), (11, 17, "a@b.co", "email")]
     assert by_text["baa"] == [(1, 3, "aa", "as")]
     assert by_text[None] == [] and by_text[""] == []
+    assert by_text["\x00 a@b.co\x01"] == [(2, 8, "a@b.co", "email")]
 
 
 def test_one_extractor_evaluation_in_plan(spark, small_dir):
