@@ -96,7 +96,7 @@ def annotate(df: DataFrame, text_col: str, labels: Sequence[str], extractor, thr
 
 
 def extract_distinct(df: DataFrame, text_col: str, extractor, labels: Sequence[str],
-                     threshold: float) -> DataFrame:
+                     threshold: float, observation: Observation | None = None) -> DataFrame:
     """Extract each distinct non-null text once and attach the result to its rows.
 
     Texts are keyed by their SHA-256 digest.  The distinct texts are found
@@ -110,6 +110,8 @@ def extract_distinct(df: DataFrame, text_col: str, extractor, labels: Sequence[s
     key = F.sha2(F.col(text_col).cast("string"), 256)
     texts = (df.select(F.col(text_col).cast("string").alias("_t")).where(F.col("_t").isNotNull())
              .groupBy(F.sha2("_t", 256).alias("_k")).agg(F.any_value("_t").alias("_t")))
+    if observation is not None:
+        texts = texts.observe(observation, F.count(F.lit(1)).alias("distinct_texts"))
     results = extract_entities(spread(texts), "_t", extractor, labels, threshold, out="_entities",
                                error_col="_error")
     rows = df.withColumn("_k", key).drop(text_col)
@@ -118,6 +120,7 @@ def extract_distinct(df: DataFrame, text_col: str, extractor, labels: Sequence[s
     return joined.withColumn("_entities", F.coalesce(F.col("_entities"), empty_entities()))
 
 
+
 @dataclass
 class RunReport:
     rows_processed: int
@@ -148,3 +151,35 @@ def as_text(c):
 
 __all__ = ["annotate", "extract_entities", "extract_distinct", "spread", "observe_run", "RunReport",
            "SparkSession"]
+
+
+def annotate_to_files(df: DataFrame, text_col: str, labels: Sequence[str], extractor, threshold: float,
+                      out_dir: str, filter_pattern: str | None = None, literal: bool = False,
+                      prefix: str = "") -> RunReport:
+    """The whole annotation run: check, filter, annotate, write CSV and XLSX, report.
+
+    Labels and the filter pattern are checked before any data is read.  The
+    annotated rows are computed once into a Parquet table under ``out_dir``
+    and both the UTF-8 CSV (``out_dir/csv``) and the one-sheet XLSX
+    workbooks (``out_dir/xlsx``, texts as plain strings) are written from
+    it, so extraction never runs twice.  Rows processed and failed are
+    counted while the table is written.
+    """
+    from tagweave.sinks.csv import write_csv
+    from tagweave.sinks.xlsx import write_xlsx
+
+    t0 = time.time()
+    labels = normalize_labels(labels)
+    spark = df.sparkSession
+    check_extractor(spark, extractor, labels, threshold)
+    if filter_pattern:
+        df = filter_text(df, text_col, filter_pattern, literal=literal)
+    wide = annotate(df, text_col, labels, extractor, threshold, form="wide", prefix=prefix, status=True)
+    observed, obs = observe_run(wide)
+    table = out_dir.rstrip("/") + "/table"
+    observed.write.mode("overwrite").parquet(table)
+    stats = obs.get
+    rows = spark.read.parquet(table).drop("status", "error")
+    write_csv(rows, out_dir.rstrip("/") + "/csv")
+    write_xlsx(rows, out_dir.rstrip("/") + "/xlsx")
+    return RunReport(int(stats.get("rows_processed") or 0), int(stats.get("rows_failed") or 0), time.time() - t0)

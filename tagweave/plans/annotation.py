@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagweave.functions.text import utc_day
@@ -142,10 +142,16 @@ def entities_of_one_label(spark: SparkSession, data_dir: str, label: str = "symp
     return ann.select(*VERSION_KEY, reshape.texts_of_label("entities", label).alias(label + "s"))
 
 
-def annotate_distinct_texts(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Dictionary annotation extracting each distinct text once, attached to every row."""
+def annotate_distinct_texts(spark: SparkSession, data_dir: str, threshold: float = 0.3,
+                            observation: Observation | None = None) -> DataFrame:
+    """Dictionary annotation extracting each distinct text once, attached to every row.
+
+    Pass an ``Observation`` to learn, after the first action, how many
+    distinct texts were extracted (``distinct_texts``).
+    """
     df = posts(spark, data_dir).select(*VERSION_KEY, "text")
-    ann = extract_distinct(df, "text", lexicon_extractor(spark, data_dir), LEXICON_LABELS, threshold)
+    ann = extract_distinct(df, "text", lexicon_extractor(spark, data_dir), LEXICON_LABELS, threshold,
+                           observation=observation)
     out = reshape.to_wide(ann.drop("_error"), "_entities", LEXICON_LABELS)
     return out.select(*VERSION_KEY, "text", *[label_column_name(l) for l in LEXICON_LABELS])
 

@@ -163,15 +163,16 @@ def annotate_uploads(parsed: DataFrame, extractor, labels: list[str], threshold:
 def annotate_file_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every readable upload's text column annotated with the file pattern labels.
 
-    With ``output_dir``, each file's rows are also written as CSV into
-    ``<stem>_entities_output`` and the per-upload status table into
-    ``_status``; files that fail never stop the others.
+    Each file's rows are also written as CSV into ``<stem>_entities_output``
+    and the per-upload status table into ``_status``, below ``output_dir``
+    or a fresh folder below the checkpoint root; files that fail never stop
+    the others.
     """
     parsed = parsed_uploads(spark, data_dir)
     out = annotate_uploads(parsed, pattern_extractor(spark, data_dir), FILE_LABELS, FILE_THRESHOLD)
-    if output_dir:
-        write_per_file(out, "file_name", output_dir)
-        upload_status(parsed).write.mode("overwrite").parquet(output_dir.rstrip("/") + "/_status")
+    target = output_dir or scratch_path(spark, "file-set")
+    write_per_file(out, "file_name", target)
+    upload_status(parsed).write.mode("overwrite").parquet(target.rstrip("/") + "/_status")
     return out
 
 

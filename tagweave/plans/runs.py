@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tagweave.operators import spans as S
 from tagweave.operators.labels import label_column_name
 from tagweave.plans.annotation import LEXICON_LABELS
+from tagweave.session import scratch_path
 from tagweave.sources.tables import Tables
 
 SWEEP_THRESHOLDS = [round(0.1 * k, 1) for k in range(1, 10)]
@@ -44,13 +45,13 @@ FROM (
 def span_consistency_check(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Validity and first failing reason of every distinct stored span.
 
-    With ``quarantine_path``, the invalid spans and their reasons are also
-    written there as a Parquet table.
+    The invalid spans and their reasons are also written as a Parquet
+    quarantine table, at ``quarantine_path`` or in a fresh folder below the
+    checkpoint root.
     """
     t = Tables(spark, data_dir)
     checked = S.consistency_check(t.spans, t.ner_runs, t.label_sets, t.posts)
-    if quarantine_path:
-        S.quarantine(checked, t.spans, quarantine_path)
+    S.quarantine(checked, t.spans, quarantine_path or scratch_path(spark, "quarantine"))
     return checked
 
 

@@ -9,6 +9,7 @@ from tagweave.operators.annotate import annotate, extract_entities
 from tagweave.operators.extractors import LexiconExtractor, PatternExtractor
 from tagweave.operators.labels import LabelError, normalize_labels
 from tagweave.plans import annotation as A
+from tagweave.plans import rows as RJ
 from tagweave.sources.tables import read_table
 
 PATTERN_LABELS = ["email", "ip address", "phone number", "license", "url", "dosage"]
@@ -123,3 +124,31 @@ def test_threshold_never_adds(spark, small_dir):
     lo = extract_entities(posts, "text", ext, LEXICON_LABELS, 0.3).select(F.size("entities").alias("n"))
     hi = extract_entities(posts, "text", ext, LEXICON_LABELS, 0.6).select(F.size("entities").alias("n"))
     assert hi.agg(F.sum("n")).first()[0] <= lo.agg(F.sum("n")).first()[0]
+
+
+def test_annotation_run_writes_both_files_and_reports(spark, small_dir, scratch):
+    from pyspark.sql import Observation
+
+    from tagweave.operators.annotate import annotate_to_files
+    from tagweave.sinks.csv import read_csv
+    from tagweave.sinks.xlsx import read_xlsx_folder
+
+    posts = read_table(spark, small_dir, "posts").select("post_id", "text")
+    ext = PatternExtractor.from_table(read_table(spark, small_dir, "regex_rules"), max_chars=20_000)
+    report = annotate_to_files(posts, "text", PATTERN_LABELS, ext, 0.4, scratch, filter_pattern="quorvex")
+    kept = RJ.filter_text_regex(spark, small_dir)
+    n = posts.where(F.col("text").rlike("(?iu)quorvex")).count()
+    assert report.rows_processed == n and report.elapsed_seconds > 0
+    assert report.rows_failed == posts.where(F.col("text").rlike("(?iu)quorvex") & (F.length("text") > 20_000)).count()
+    table = spark.read.parquet(scratch + "/table").drop("status", "error")
+    back = read_csv(spark, scratch + "/csv", table.schema)
+    assert sorted(back.collect()) == sorted(table.collect())
+    xl = read_xlsx_folder(spark, scratch + "/xlsx", table.schema)
+    assert xl.count() == n
+    assert kept.count() >= 0
+    with pytest.raises(ValueError):
+        annotate_to_files(posts, "text", PATTERN_LABELS, ext, 0.4, scratch + "/x", filter_pattern="(")
+    obs = Observation("distinct")
+    out = A.annotate_distinct_texts(spark, small_dir, observation=obs)
+    out.count()
+    assert obs.get["distinct_texts"] == posts.where(F.col("text").isNotNull()).select("text").distinct().count()
