@@ -432,25 +432,25 @@ def word_windows(text: str, size: int, stride: int) -> list[tuple[int, int, int]
     return out
 
 
-def _model_entities(model, text: str, labels: list[str], threshold: float,
-                    window: tuple[int, int] | None) -> list[dict]:
-    """Spans of one text: per window when a window is set, shifted back to the text."""
-    wanted = set(labels)
-    pieces = [(0, len(text))] if window is None else [(s, e) for s, e, _ in word_windows(text, *window)]
-    found: dict[tuple, dict] = {}
-    for lo, hi in pieces:
-        chunk = text[lo:hi]
-        for ent in model.predict_entities(chunk, labels, threshold=threshold) or []:
-            label = ent.get("label")
-            score = float(ent.get("score", 1.0))
-            if label not in wanted or not score > threshold:
-                continue
-            start = int(ent["start"]) + lo
-            end = int(ent["end"]) + lo
-            key = (start, end, label)
-            if key not in found or found[key]["score"] < score:
-                found[key] = {"start": start, "end": end, "text": text[start:end], "label": label, "score": score}
-    return list(found.values())
+def _pieces(text: str, window: tuple[int, int] | None) -> list[tuple[int, int]]:
+    """(start, end) of the parts of a text handed to the model: whole, or word windows."""
+    if window is None:
+        return [(0, len(text))]
+    return [(s, e) for s, e, _ in word_windows(text, *window)]
+
+
+def _collect(found: dict, text: str, lo: int, ents, wanted: set, threshold: float) -> None:
+    """Shift a piece's entities back to the text; keep the best score per span and label."""
+    for ent in ents or []:
+        label = ent.get("label")
+        score = float(ent.get("score", 1.0))
+        if label not in wanted or not score > threshold:
+            continue
+        start = int(ent["start"]) + lo
+        end = int(ent["end"]) + lo
+        key = (start, end, label)
+        if key not in found or found[key]["score"] < score:
+            found[key] = {"start": start, "end": end, "text": text[start:end], "label": label, "score": score}
 
 
 def _resolve_py(ents: list[dict], ranks: dict[str, int]) -> list[dict]:
@@ -462,58 +462,94 @@ def _resolve_py(ents: list[dict], ranks: dict[str, int]) -> list[dict]:
     return sorted(kept, key=lambda e: (e["start"], e["end"]))
 
 
+def run_model_batch(model, texts: list, labels: list[str], threshold: float, window, batch_size: int,
+                    batch_chars: int) -> tuple[list, list]:
+    """Entities and errors for a batch of texts.
+
+    Pieces (whole texts or word windows) go to the model in mini-batches of
+    at most ``batch_size`` pieces and ``batch_chars`` characters when it has
+    ``batch_predict_entities``, else one at a time.  When a mini-batch
+    fails, its pieces are retried one by one, so a failing text loses only
+    itself and keeps its error message.
+    """
+    wanted = set(labels)
+    ranks = label_ranks(labels)
+    found = [dict() for _ in texts]
+    errors: list = [None] * len(texts)
+    work = []
+    for i, t in enumerate(texts):
+        if isinstance(t, str) and t:
+            work += [(i, lo, hi) for lo, hi in _pieces(t, window)]
+    batched = hasattr(model, "batch_predict_entities")
+
+    def one(i, lo, hi):
+        try:
+            _collect(found[i], texts[i], lo, model.predict_entities(texts[i][lo:hi], labels, threshold=threshold),
+                     wanted, threshold)
+        except Exception as exc:
+            errors[i] = f"{type(exc).__name__}: {exc}"[:500]
+
+    k = 0
+    while k < len(work):
+        if not batched:
+            one(*work[k])
+            k += 1
+            continue
+        group, size = [], 0
+        while k < len(work) and len(group) < batch_size and (not group or size + work[k][2] - work[k][1] <= batch_chars):
+            group.append(work[k])
+            size += work[k][2] - work[k][1]
+            k += 1
+        try:
+            outs = model.batch_predict_entities([texts[i][lo:hi] for i, lo, hi in group], labels, threshold=threshold)
+            for (i, lo, hi), ents in zip(group, outs):
+                _collect(found[i], texts[i], lo, ents, wanted, threshold)
+        except Exception:
+            for piece in group:
+                one(*piece)
+    ents_out = [[] if errors[i] else _resolve_py(list(found[i].values()), ranks) for i in range(len(texts))]
+    return ents_out, errors
+
+
 class ModelExtractor:
     """A user-supplied entity model, run in Arrow-batched pandas UDFs.
 
     ``loader`` is a picklable zero-argument callable returning an object with
-    ``predict_entities(text, labels, threshold=...)`` that returns dicts with
-    ``start``, ``end``, ``label`` and ``score`` (code-point offsets).  The model
-    is loaded once per Python worker.  Texts are fed in mini-batches bounded
-    by ``batch_chars``; ``window=(size, stride)`` cuts long texts into
-    overlapping word windows whose spans are shifted back.  A text whose call
-    raises gets no entities and its error message; the job goes on.
+    ``predict_entities(text, labels, threshold=...)`` (and optionally
+    ``batch_predict_entities(texts, labels, threshold=...)``) returning dicts
+    with ``start``, ``end``, ``label`` and ``score`` (code-point offsets).
+    The model is loaded once per Python worker.  ``window=(size, stride)``
+    cuts long texts into overlapping word windows whose spans are shifted
+    back; mini-batches are bounded by ``batch_size`` pieces and
+    ``batch_chars`` characters.  A text whose call raises gets no entities
+    and its error message; the job goes on.
     """
 
     def __init__(self, loader: Callable[[], object], name: str | None = None,
-                 window: tuple[int, int] | None = None, batch_chars: int = 1_000_000,
+                 window: tuple[int, int] | None = None, batch_size: int = 8, batch_chars: int = 100_000,
                  max_chars: int | None = None):
         self.loader = loader
         self.name = name or getattr(loader, "__qualname__", repr(loader))
         self.window = window
+        self.batch_size = batch_size
         self.batch_chars = batch_chars
         self.max_chars = max_chars
 
     def _udf(self, labels: list[str], threshold: float):
         loader, key, window, max_chars = self.loader, self.name, self.window, self.max_chars
-        ranks = label_ranks(labels)
-        batch_chars = self.batch_chars
+        batch_size, batch_chars = self.batch_size, self.batch_chars
 
         @F.pandas_udf(RESULT)
         def run_model(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             model = _load_model(key, loader)
             for texts in batches:
-                ents_out, errs = [], []
-                used = 0
-                for t in texts:
-                    if not isinstance(t, str) or not t:
-                        ents_out.append([])
-                        errs.append(None)
-                        continue
-                    if max_chars is not None and len(t) > max_chars:
-                        ents_out.append([])
-                        errs.append(INPUT_TOO_LONG)
-                        continue
-                    used += len(t)
-                    try:
-                        ents = _resolve_py(_model_entities(model, t, labels, threshold, window), ranks)
-                        ents_out.append(ents)
-                        errs.append(None)
-                    except Exception as exc:  # a failing text loses only itself
-                        ents_out.append([])
-                        errs.append(f"{type(exc).__name__}: {exc}"[:500])
-                    if used >= batch_chars:
-                        used = 0
-                yield pd.DataFrame({"entities": ents_out, "error": errs})
+                values = [t if isinstance(t, str) and (max_chars is None or len(t) <= max_chars) else None
+                          for t in texts]
+                ents, errs = run_model_batch(model, values, labels, threshold, window, batch_size, batch_chars)
+                for i, t in enumerate(texts):
+                    if isinstance(t, str) and max_chars is not None and len(t) > max_chars:
+                        errs[i] = INPUT_TOO_LONG
+                yield pd.DataFrame({"entities": ents, "error": errs})
 
         return run_model.asNondeterministic()
 
