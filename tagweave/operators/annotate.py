@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tagweave.functions.text import as_col, evaluate_once
 from tagweave.operators import reshape
 from tagweave.operators.extractors import check_extractor
-from tagweave.operators.labels import normalize_labels
+from tagweave.operators.labels import label_column_name, normalize_labels
 from tagweave.operators.rows import filter_text
 
 RESULT_COL = "_result"
@@ -57,15 +57,19 @@ def extract_entities(df: DataFrame, text_col: str, extractor, labels: Sequence[s
 
 def annotate(df: DataFrame, text_col: str, labels: Sequence[str], extractor, threshold: float = 0.4,
              form: str = "wide", prefix: str = "", dedupe: bool = False, filter_pattern: str | None = None,
-             literal: bool = False, status: bool = False) -> DataFrame:
+             literal: bool = False, status: bool = False, on_error: str = "empty") -> DataFrame:
     """Annotate ``text_col`` and return the rows with their labels.
 
     ``form`` is ``wide`` (one joined string per label), ``arrays`` (one array
     per label), ``map`` (one ``entities`` map column) or ``long`` (one row per
     entity).  ``dedupe`` extracts each distinct text once and joins results
     back by text.  ``status`` adds ``status`` ('ok' or 'error') and ``error``.
+    ``on_error`` is ``empty`` (a failed row gets no entities and the job goes
+    on) or ``fail`` (the first failed row stops the job with its error).
     Labels and patterns are checked before any data is read.
     """
+    if on_error not in ("empty", "fail"):
+        raise ValueError(f"on_error must be 'empty' or 'fail', not {on_error!r}")
     labels = normalize_labels(labels)
     spark = df.sparkSession
     check_extractor(spark, extractor, labels, threshold)
@@ -76,6 +80,9 @@ def annotate(df: DataFrame, text_col: str, labels: Sequence[str], extractor, thr
         ann = ann.select(*df.columns, "_entities", "_error")
     else:
         ann = extract_entities(df, text_col, extractor, labels, threshold, out="_entities", error_col="_error")
+    if on_error == "fail":
+        ann = ann.withColumn("_entities", F.when(F.col("_error").isNull(), F.col("_entities")).otherwise(
+            F.raise_error(F.concat(F.lit("extraction failed: "), F.col("_error")))))
     if status:
         ann = ann.withColumns({
             "status": F.when(F.col("_error").isNull(), F.lit("ok")).otherwise(F.lit("error")),
@@ -90,7 +97,8 @@ def annotate(df: DataFrame, text_col: str, labels: Sequence[str], extractor, thr
     if form == "entities":
         return ann.withColumnRenamed("_entities", "entities")
     if form == "long":
-        keys = [c for c in ann.columns if c != "_entities"]
+        # The entity's own text replaces the input text column.
+        keys = [c for c in ann.columns if c not in ("_entities", text_col)]
         return reshape.to_long(ann, keys, "_entities")
     raise ValueError(f"unknown form {form!r}")
 
@@ -183,3 +191,23 @@ def annotate_to_files(df: DataFrame, text_col: str, labels: Sequence[str], extra
     write_csv(rows, out_dir.rstrip("/") + "/csv")
     write_xlsx(rows, out_dir.rstrip("/") + "/xlsx")
     return RunReport(int(stats.get("rows_processed") or 0), int(stats.get("rows_failed") or 0), time.time() - t0)
+
+
+def merge_annotations(df: DataFrame, results: DataFrame, text_col: str, labels: Sequence[str],
+                      prefix: str = "") -> DataFrame:
+    """Update label columns of ``df`` from results keyed by text.
+
+    ``results`` holds ``text_col`` and one column per label (as produced by
+    ``annotate`` on distinct texts).  Label columns missing from ``df`` are
+    added as null first; then rows whose text has a result take it, and the
+    others keep their old value.  The results side is keyed by the text's
+    SHA-256 digest, so the rows shuffle only their key and label columns
+    besides their own columns.
+    """
+    cols = [label_column_name(l, prefix) for l in normalize_labels(labels)]
+    base = df.withColumns({c: F.lit(None).cast("string") for c in cols if c not in df.columns})
+    res = results.select(F.sha2(F.col(text_col).cast("string"), 256).alias("_k"),
+                         *[F.col(c).alias(f"_new_{c}") for c in cols]).dropDuplicates(["_k"])
+    joined = base.withColumn("_k", F.sha2(F.col(text_col).cast("string"), 256)).join(res, "_k", "left")
+    return joined.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
+                           for c in base.columns])

@@ -66,3 +66,20 @@ def to_long(df: DataFrame, keys: Sequence[str], entities: str) -> DataFrame:
     """One row per entity: the key columns, then start, end, text, label, score."""
     return (df.select(*keys, F.explode(entities).alias("_e"))
             .select(*keys, "_e.start", "_e.end", "_e.text", "_e.label", "_e.score"))
+
+
+def pivot_long(long_df: DataFrame, keys: Sequence[str], labels: Sequence[str], prefix: str = "",
+               sep: str = SEPARATOR) -> DataFrame:
+    """One row per key from one row per entity: each label's texts joined in start order.
+
+    Entities are grouped per key with the label values given up front, so
+    the pivot needs no pass to discover them; keys without an entity of a
+    label get ''.  Join the result back to the input rows to keep rows that
+    have no entity at all.
+    """
+    grouped = (long_df.groupBy(*keys).pivot("label", list(labels))
+               .agg(F.array_sort(F.collect_list(F.struct("start", "end", "text"))).alias("_s")))
+    return grouped.select(*keys, *[
+        F.array_join(F.transform(F.coalesce(F.col(f"`{l}`"), F.array().cast(
+            "array<struct<start:int,end:int,text:string>>")), lambda e: e["text"]), sep)
+        .alias(label_column_name(l, prefix)) for l in labels])

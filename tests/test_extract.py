@@ -152,3 +152,25 @@ def test_annotation_run_writes_both_files_and_reports(spark, small_dir, scratch)
     out = A.annotate_distinct_texts(spark, small_dir, observation=obs)
     out.count()
     assert obs.get["distinct_texts"] == posts.where(F.col("text").isNotNull()).select("text").distinct().count()
+
+
+def test_merge_pivot_and_fail_policy(spark):
+    from tagweave.operators.annotate import merge_annotations
+    from tagweave.operators.reshape import pivot_long
+
+    # Made-up rows and dictionary for the test.
+    terms = [(1, "Pfizer", "company", 0.9), (2, "fever", "symptom", 0.6)]
+    ext = LexiconExtractor(terms)
+    df = spark.createDataFrame([(1, "Pfizer fever", "old"), (2, "nothing", "keep"), (3, None, None)],
+                               "id long, text string, company string")
+    results = annotate(df.select("text").where("id = 1").distinct(), "text", ["company", "symptom"], ext, 0.4)
+    merged = {r.id: r for r in merge_annotations(df, results, "text", ["company", "symptom"]).collect()}
+    assert merged[1]["company"] == "Pfizer" and merged[1]["symptom"] == "fever"
+    assert merged[2]["company"] == "keep" and merged[2]["symptom"] is None
+    assert merged[3]["company"] is None
+    long = annotate(df, "text", ["company", "symptom"], ext, 0.4, form="long")
+    wide = {r.id: r for r in pivot_long(long, ["id"], ["company", "symptom"]).collect()}
+    assert wide[1]["company"] == "Pfizer" and wide[1]["symptom"] == "fever" and set(wide) == {1}
+    bounded = LexiconExtractor(terms, max_chars=5)
+    with pytest.raises(Exception):
+        annotate(df, "text", ["company"], bounded, 0.4, on_error="fail").collect()
