@@ -160,20 +160,33 @@ def annotate_uploads(parsed: DataFrame, extractor, labels: list[str], threshold:
     return reshape.to_wide(ann, "entities", labels)
 
 
+def annotate_files(files: DataFrame, extractor, labels: list[str], threshold: float, output_dir: str) -> DataFrame:
+    """Annotate the text column of every readable file and keep outputs and failures per file.
+
+    ``files`` holds (upload_id, file_name, content) rows: the uploads table,
+    or files on storage from :func:`tagweave.sources.files.read_file_set`.
+    Each file's annotated rows go to ``<stem>_entities_output`` below
+    ``output_dir`` as CSV, and a status row per file (ok, or failed with its
+    reason) to ``output_dir/_status``; a failed file never stops the others.
+    Returns the annotated rows.
+    """
+    parsed = U.parse_uploads(files).join(files.select("upload_id", F.octet_length("content").alias("n_bytes")),
+                                         "upload_id")
+    out = annotate_uploads(parsed, extractor, labels, threshold)
+    write_per_file(out, "file_name", output_dir)
+    upload_status(parsed).write.mode("overwrite").parquet(output_dir.rstrip("/") + "/_status")
+    return out
+
+
 def annotate_file_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every readable upload's text column annotated with the file pattern labels.
 
-    Each file's rows are also written as CSV into ``<stem>_entities_output``
-    and the per-upload status table into ``_status``, below ``output_dir``
-    or a fresh folder below the checkpoint root; files that fail never stop
-    the others.
+    Outputs and status rows are written below ``output_dir``, or a fresh
+    folder below the checkpoint root (see :func:`annotate_files`).
     """
-    parsed = parsed_uploads(spark, data_dir)
-    out = annotate_uploads(parsed, pattern_extractor(spark, data_dir), FILE_LABELS, FILE_THRESHOLD)
     target = output_dir or scratch_path(spark, "file-set")
-    write_per_file(out, "file_name", target)
-    upload_status(parsed).write.mode("overwrite").parquet(target.rstrip("/") + "/_status")
-    return out
+    return annotate_files(uploads(spark, data_dir), pattern_extractor(spark, data_dir), FILE_LABELS,
+                          FILE_THRESHOLD, target)
 
 
 def outputs_per_source_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -123,3 +123,57 @@ def test_one_folder_per_file(spark, scratch):
     assert summary["a.b.csv"] == ("a.b_entities_output", 2)
     assert sorted(d for d in os.listdir(scratch) if not d.startswith((".", "_"))) == [
         "Survey p000 wave 1_entities_output", "a.b_entities_output"]
+
+
+def test_files_on_storage(spark, scratch):
+    import pytest
+
+    from tagweave.sources.files import UnsupportedFileError, read_csv_file, read_file_set, read_path
+
+    os.makedirs(scratch + "/in")
+    # Made-up files covering ragged rows, quoting and an unreadable name.
+    with open(scratch + "/in/a.CSV", "wb") as f:
+        f.write(b'id,text\n1,"x, ""y""\nz"\n2,b,extra\n3\n')
+    with open(scratch + "/in/b.txt", "wb") as f:
+        f.write(b"id,text\n1,a\n")
+    with open(scratch + "/in/c.xlsx", "wb") as f:
+        f.write(workbook_bytes(["id", "text"], [(1, "=1+1"), (2, None)]))
+    lenient = read_csv_file(spark, scratch + "/in/a.CSV", schema="id int, text string").collect()
+    assert [tuple(r) for r in lenient] == [(1, 'x, "y"\nz'), (2, "b"), (3, None)]
+    skipped = read_csv_file(spark, scratch + "/in/a.CSV", policy="skip_bad", schema="id int, text string").collect()
+    assert [r.id for r in skipped] == [1, 3]
+    strings = read_csv_file(spark, scratch + "/in/a.CSV", policy="strings").collect()
+    assert strings[0].id == "1"
+    with pytest.raises(Exception):
+        read_csv_file(spark, scratch + "/in/a.CSV", policy="strict", schema="id int, text string").collect()
+    assert [tuple(r) for r in read_path(spark, scratch + "/in/c.xlsx").collect()] == [("1", "=1+1"), ("2", None)]
+    with pytest.raises(UnsupportedFileError):
+        read_path(spark, scratch + "/in/b.txt")
+    files = read_file_set(spark, scratch + "/in")
+    parsed = U.parse_uploads(files).join(files.select("upload_id", F.octet_length("content").alias("n_bytes")),
+                                         "upload_id")
+    status = {r.file_name: (r.status, r.reason, r.n_rows) for r in FJ.upload_status(parsed).collect()}
+    assert status == {"a.CSV": ("ok", None, 3), "b.txt": ("failed", "unsupported extension", None),
+                      "c.xlsx": ("ok", None, 2)}
+
+
+def test_annotate_files_on_storage(spark, scratch):
+    from tagweave.operators.extractors import PatternExtractor
+    from tagweave.sources.files import read_file_set
+
+    os.makedirs(scratch + "/in")
+    # Made-up files: a semicolon file, a file without a text column and an empty one.
+    with open(scratch + "/in/one.csv", "wb") as f:
+        f.write("id;text\n1;mail a@b.co now\n2;\n".encode("utf-8"))
+    with open(scratch + "/in/two.csv", "wb") as f:
+        f.write(b"id,body\n1,a@b.co\n")
+    with open(scratch + "/in/three.csv", "wb") as f:
+        f.write(b"")
+    ext = PatternExtractor([(1, "email", r"[a-z]+@[a-z]+\.[a-z]+", 0.9)])
+    out = FJ.annotate_files(read_file_set(spark, scratch + "/in"), ext, ["email"], 0.3, scratch + "/out")
+    rows = sorted((r.file_name, r.row_index, r.text, r.email) for r in out.collect())
+    assert rows == [("one.csv", 1, "mail a@b.co now", "a@b.co"), ("one.csv", 2, None, "")]
+    status = {r.file_name: (r.status, r.reason) for r in spark.read.parquet(scratch + "/out/_status").collect()}
+    assert status == {"one.csv": ("ok", None), "two.csv": ("failed", "no text column"),
+                      "three.csv": ("failed", "empty file")}
+    assert os.path.isdir(scratch + "/out/one_entities_output")
