@@ -12,11 +12,12 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tagweave.functions.text import as_col, evaluate_once
+from tagweave.functions.text import evaluate_once
 from tagweave.operators import reshape
+from tagweave.operators.entities import empty_entities
 from tagweave.operators.extractors import check_extractor
 from tagweave.operators.labels import label_column_name, normalize_labels
 from tagweave.operators.rows import filter_text
@@ -124,7 +125,6 @@ def extract_distinct(df: DataFrame, text_col: str, extractor, labels: Sequence[s
                                error_col="_error")
     rows = df.withColumn("_k", key).drop(text_col)
     joined = rows.join(results.withColumnRenamed("_t", text_col), on="_k", how="left").drop("_k")
-    from tagweave.operators.entities import empty_entities
     return joined.withColumn("_entities", F.coalesce(F.col("_entities"), empty_entities()))
 
 
@@ -147,20 +147,6 @@ def observe_run(df: DataFrame, status_col: str = "status") -> tuple[DataFrame, O
     return observed, obs
 
 
-def timed(action) -> tuple[object, float]:
-    t0 = time.time()
-    value = action()
-    return value, time.time() - t0
-
-
-def as_text(c):
-    return as_col(c).cast("string")
-
-
-__all__ = ["annotate", "extract_entities", "extract_distinct", "spread", "observe_run", "RunReport",
-           "SparkSession"]
-
-
 def annotate_to_files(df: DataFrame, text_col: str, labels: Sequence[str], extractor, threshold: float,
                       out_dir: str, filter_pattern: str | None = None, literal: bool = False,
                       prefix: str = "") -> RunReport:
@@ -211,3 +197,7 @@ def merge_annotations(df: DataFrame, results: DataFrame, text_col: str, labels:
     joined = base.withColumn("_k", F.sha2(F.col(text_col).cast("string"), 256)).join(res, "_k", "left")
     return joined.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
                            for c in base.columns])
+
+
+__all__ = ["RunReport", "annotate", "annotate_to_files", "extract_distinct", "extract_entities",
+           "merge_annotations", "observe_run", "spread"]
