@@ -88,6 +88,23 @@ def text_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.length(t)).cast("int").alias("max_length"))
 
 
+# Unicode white space (the White_Space property) as an RE2 character class.
+_WS_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+TEXT_QUALITY_PROFILE_SQL = rf"""
+SELECT source_file, count(*) AS n_rows,
+  count(*) FILTER (WHERE text IS NULL) AS null_texts,
+  count(*) FILTER (WHERE text = '') AS empty_texts,
+  count(*) FILTER (WHERE text <> '' AND regexp_replace(text, '{_WS_CLASS}', '', 'g') = '') AS blank_texts,
+  count(*) FILTER (WHERE length(text) > 32767) AS over_cell_limit,
+  count(*) FILTER (WHERE regexp_matches(text, '[\r\n]')) AS with_line_break,
+  count(*) FILTER (WHERE regexp_matches(text, '[^\x00-\x7F]')) AS non_ascii,
+  count(*) FILTER (WHERE regexp_matches(text, '[\x{{10000}}-\x{{10FFFF}}]')) AS beyond_bmp,
+  max(length(text))::INTEGER AS max_length
+FROM posts GROUP BY source_file
+"""
+
+
 def long_text_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping word windows (384 words, stride 320) of every post version."""
     p = posts(spark, data_dir).select("post_id", "ingested_at", "text")

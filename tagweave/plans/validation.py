@@ -62,3 +62,23 @@ def lexicon_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["surrounding space", "html entity", "repeated pair", "several labels", "case variant"]
     issues = F.filter(F.array(*[F.when(F.col(f"`{n}`"), F.lit(n)) for n in names]), lambda x: x.isNotNull())
     return flagged.select("term_id", issues.alias("issues")).withColumn("ok", F.size("issues") == 0)
+
+
+LEXICON_VALIDATION_SQL = r"""
+WITH flags AS (
+  SELECT term_id,
+    term <> regexp_replace(term, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{2000}-\x{200A}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{2000}-\x{200A}\x{3000}]+$', '', 'g') AS surrounding_space,
+    regexp_matches(term, '&([A-Za-z]+|#[0-9]+);') AS html_entity,
+    count(*) OVER (PARTITION BY term, label) > 1 AS repeated_pair,
+    count(DISTINCT label) OVER (PARTITION BY term) > 1 AS several_labels,
+    count(DISTINCT term) OVER (PARTITION BY lower(term)) > 1 AS case_variant
+  FROM lexicon)
+SELECT term_id,
+  list_filter([CASE WHEN surrounding_space THEN 'surrounding space' END,
+               CASE WHEN html_entity THEN 'html entity' END,
+               CASE WHEN repeated_pair THEN 'repeated pair' END,
+               CASE WHEN several_labels THEN 'several labels' END,
+               CASE WHEN case_variant THEN 'case variant' END], lambda x: x IS NOT NULL) AS issues,
+  NOT (surrounding_space OR html_entity OR repeated_pair OR several_labels OR case_variant) AS ok
+FROM flags
+"""

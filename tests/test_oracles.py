@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same
-from tagweave.plans import annotation, files, rows, runs, texts
+from tagweave.plans import annotation, files, rows, runs, texts, validation
 
 CASES = [
     (annotation.pattern_annotate_documents, annotation.PATTERN_ANNOTATE_DOCUMENTS_SQL),
@@ -26,6 +26,9 @@ CASES = [
     (runs.gold_evaluation, runs.GOLD_EVALUATION_SQL),
     (runs.annotator_agreement, runs.ANNOTATOR_AGREEMENT_SQL),
     (rows.filter_text_regex, rows.FILTER_TEXT_REGEX_SQL),
+    (rows.filter_text_literal, rows.FILTER_TEXT_LITERAL_SQL),
+    (texts.text_quality_profile, texts.TEXT_QUALITY_PROFILE_SQL),
+    (validation.lexicon_validation, validation.LEXICON_VALIDATION_SQL),
     (rows.head_n, rows.HEAD_N_SQL),
     (rows.sample_n, rows.SAMPLE_N_SQL),
     (rows.page_slice, rows.PAGE_SLICE_SQL),
