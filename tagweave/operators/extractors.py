@@ -365,11 +365,12 @@ class LexiconExtractor:
         return [(t.term, ranks[t.label], float(t.score), int(t.term_id)) for t in self.terms
                 if t.label in ranks and t.score > threshold and t.term]
 
-    def candidates(self, text: Column, labels: Sequence[str], threshold: float) -> Column:
+    def candidates(self, text: Column, labels: Sequence[str], threshold: float,
+                   spark: SparkSession | None = None) -> Column:
         entries = self.active_terms(labels, threshold)
         if not entries:
             return empty_candidates()
-        spark = SparkSession.getActiveSession()
+        spark = spark or SparkSession.getActiveSession()
         ship_package(spark)
         label_arr = F.array(*[F.lit(label) for label in labels])
         parts = []
@@ -388,12 +389,19 @@ class LexiconExtractor:
         cands = F.concat(*parts) if len(parts) > 1 else parts[0]
         return F.coalesce(cands, empty_candidates())
 
-    def extract(self, text, labels: Sequence[str], threshold: float, resolve: bool = True) -> Column:
+    def extract(self, text, labels: Sequence[str], threshold: float, resolve: bool = True,
+                spark: SparkSession | None = None) -> Column:
         text = as_col(text)
-        cands = self.candidates(text, labels, threshold)
+        cands = self.candidates(text, labels, threshold, spark=spark)
         ents = resolve_overlaps(cands) if resolve else keep_all(cands)
         return _result(ents, text, self.max_chars)
 
+    def extract_frame(self, df: DataFrame, text_col: str, labels: Sequence[str], threshold: float,
+                      out: str, resolve: bool = True) -> DataFrame:
+        """Adds ``out`` (the result struct) using the DataFrame's own session."""
+        return df.withColumn(out, self.extract(F.col(text_col).cast("string"), labels, threshold, resolve,
+                                               spark=df.sparkSession))
+
 
 # --------------------------------------------------------------------------
 # User-supplied model
@@ -553,11 +561,18 @@ class ModelExtractor:
 
         return run_model.asNondeterministic()
 
-    def extract(self, text, labels: Sequence[str], threshold: float, resolve: bool = True) -> Column:
+    def extract(self, text, labels: Sequence[str], threshold: float, resolve: bool = True,
+                spark: SparkSession | None = None) -> Column:
         labels = normalize_labels(labels)
-        ship_package(SparkSession.getActiveSession())
+        ship_package(spark or SparkSession.getActiveSession())
         return self._udf(list(labels), float(threshold))(as_col(text))
 
+    def extract_frame(self, df: DataFrame, text_col: str, labels: Sequence[str], threshold: float,
+                      out: str, resolve: bool = True) -> DataFrame:
+        """Adds ``out`` (the result struct) using the DataFrame's own session."""
+        return df.withColumn(out, self.extract(F.col(text_col).cast("string"), labels, threshold, resolve,
+                                               spark=df.sparkSession))
+
 
 def check_extractor(spark: SparkSession, extractor, labels: Sequence[str], threshold: float) -> None:
     """Validate an extractor for a run before any data is read."""
