@@ -70,24 +70,22 @@ def annotate_stream_once(stream: DataFrame, extractor, labels, threshold: float,
                          checkpoint: str) -> None:
     """Annotate each arriving post version and append it to ``sink`` exactly once.
 
-    Within a batch, re-deliveries collapse by (post_id, ingested_at); against
-    earlier batches, an anti-join with the versions already in the sink
-    drops them.  The sink table holds one folder per batch, overwritten if
-    the batch is replayed after a restart.
+    Re-deliveries are dropped by the stream's own de-duplication on
+    (post_id, ingested_at), whose keys live in the checkpointed state store
+    (no watermark, so a late copy is still recognised whatever the arrival
+    order; use the RocksDB state store provider for large key sets).  Each
+    batch writes its own folder of the sink, overwritten if the batch is
+    replayed after a restart, and the state rolls back with it, so a
+    version is never written twice nor lost.
     """
     labels = normalize_labels(labels)
-    spark = stream.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(VERSION)
-        done = _read_batches(spark, sink)
-        if done is not None:
-            seen = done.where(F.col("batch_id") != batch_id).select(*VERSION)
-            rows = rows.join(seen, VERSION, "left_anti")
-        ann = extract_entities(spread(rows), "text", extractor, labels, threshold)
+        ann = extract_entities(spread(batch), "text", extractor, labels, threshold)
         _write_batch(reshape.to_wide(ann, "entities", labels), sink, batch_id)
 
-    run_available(stream.select("post_id", "ingested_at", "source_file", "text"), each, checkpoint)
+    versions = stream.select("post_id", "ingested_at", "source_file", "text").dropDuplicates(VERSION)
+    run_available(versions, each, checkpoint)
 
 
 def annotated_versions(spark: SparkSession, sink: str, labels) -> DataFrame:
