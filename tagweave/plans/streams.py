@@ -54,7 +54,7 @@ def span_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity stream of retried tasks upserted into one row per emitted entity."""
     base = scratch_path(spark, "span-stream")
     stream = _table_stream(spark, data_dir, "spans")
-    J.span_dedupe_stream(stream, base + "/staging", base + "/sink", base + "/checkpoint")
+    J.span_dedupe_stream(stream, base + "/sink", base + "/checkpoint")
     return J.read_deduped_spans(spark, base + "/sink")
 
 

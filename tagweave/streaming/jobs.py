@@ -24,7 +24,6 @@ from tagweave.operators.annotate import extract_entities, spread
 from tagweave.operators.labels import label_column_name, normalize_labels
 
 DAY_MICROS = 24 * 3600 * 1_000_000
-ENTITY_BUCKETS = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -173,37 +172,36 @@ def read_run_counts(spark: SparkSession, counts_table: str) -> DataFrame:
 # Entity stream de-duplication with upserts
 # --------------------------------------------------------------------------
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*S.ENTITY_KEY), F.lit(buckets)).cast("int")
-
-
-def span_dedupe_stream(stream: DataFrame, staging: str, sink: str, checkpoint: str,
-                       buckets: int = ENTITY_BUCKETS) -> None:
+def span_dedupe_stream(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Upsert one row per emitted entity into ``sink`` as span rows arrive.
 
-    Rows are staged by (entity-key bucket, batch id), replacing a replayed
-    batch's rows.  The buckets a batch touched are then recomputed from the
-    staged rows (earliest copy, copies counted) and replace those buckets of
-    the sink, so the sink always equals de-duplicating everything received.
+    A streaming aggregation keyed by entity keeps, in the checkpointed state
+    store, the earliest copy (ties: smallest span_id) and the number of rows
+    received.  In update mode each batch emits only the entities it changed;
+    they are written as that batch's part of the sink (replaced if the
+    batch is replayed), and readers take each entity's row from its latest
+    part, so every batch costs work in proportion to its own size.
     """
-    spark = stream.sparkSession
+    order = F.struct("emitted_at", "span_id")
+    kept = F.struct("span_id", "text", "score", "emitted_at")
+    agg = stream.groupBy(*S.ENTITY_KEY).agg(F.min_by(kept, order).alias("_k"),
+                                            F.count(F.lit(1)).alias("n_copies"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("bucket", _bucket(buckets)).withColumn("batch_id", F.lit(batch_id))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch_id").parquet(staging))
-        touched = staged.select("bucket").distinct()
-        rows = spark.read.parquet(staging).join(touched, "bucket", "left_semi")
-        merged = S.dedupe_retries(rows).withColumn("bucket", _bucket(buckets))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(sink))
+        _write_batch(batch.select(*S.ENTITY_KEY, "_k.span_id", "_k.text", "_k.score", "_k.emitted_at",
+                                  "n_copies"), sink, batch_id)
 
-    run_available(stream, each, checkpoint)
+    q = (agg.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
 def read_deduped_spans(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(
-        *S.ENTITY_KEY, "span_id", "text", "score", "emitted_at", "n_copies")
+    """The upserted entities: each entity's row from the latest batch that changed it."""
+    parts = spark.read.parquet(sink)
+    cols = ["span_id", "text", "score", "emitted_at", "n_copies"]
+    latest = parts.groupBy(*S.ENTITY_KEY).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
+    return latest.select(*S.ENTITY_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 # --------------------------------------------------------------------------

@@ -99,8 +99,8 @@ def test_run_log_and_span_streams_law(spark, parts, seed):
     spans = read_table(spark, d, "spans")
     src, files = _staged_source(spark, spans, parts, seed)
     _feed(src, files)
-    J.span_dedupe_stream(J.read_stream(spark, src, spans.schema, max_files_per_trigger=1), out + "/staging",
-                         out + "/sink", out + "/ckpt2", buckets=4)
+    J.span_dedupe_stream(J.read_stream(spark, src, spans.schema, max_files_per_trigger=1), out + "/sink",
+                         out + "/ckpt2")
     assert _rows(J.read_deduped_spans(spark, out + "/sink")) == _rows(S.dedupe_retries(spans))
 
 
@@ -127,3 +127,15 @@ def test_incremental_upsert_rerun_is_harmless(spark, posts):
     assert first == again
     latest = posts.groupBy("post_id").agg(F.max("ingested_at").alias("ingested_at"))
     assert {(r[0], r[1]) for r in first} == {(r.post_id, r.ingested_at) for r in latest.collect()}
+
+
+def test_span_stream_resumes_after_restart(spark):
+    d = os.path.join(data_root(), FOLDER)
+    spans = read_table(spark, d, "spans")
+    src, files = _staged_source(spark, spans, 6, 9)
+    out = tempfile.mkdtemp(prefix="tagweave-stream-out-")
+    _feed(src, files[:2])
+    J.span_dedupe_stream(J.read_stream(spark, src, spans.schema, max_files_per_trigger=1), out + "/sink", out + "/c")
+    _feed(src, files[2:])
+    J.span_dedupe_stream(J.read_stream(spark, src, spans.schema, max_files_per_trigger=2), out + "/sink", out + "/c")
+    assert _rows(J.read_deduped_spans(spark, out + "/sink")) == _rows(S.dedupe_retries(spans))
