@@ -25,6 +25,11 @@ from tagweave.operators.rows import filter_text
 RESULT_COL = "_result"
 
 
+# Tasks per core when an input has to be spread: texts vary in length by four
+# orders of magnitude, so several smaller tasks per core even out the tail.
+TASKS_PER_CORE = 4
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields too few splits over the cluster's cores.
 
@@ -33,9 +38,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cores.  Inputs made of many files or row groups are left alone.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < (min_partitions or cores):
+        return df.repartition(min_partitions or cores * TASKS_PER_CORE)
     return df
 
 
