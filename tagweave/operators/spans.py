@@ -47,12 +47,13 @@ def run_labels(ner_runs: DataFrame, label_sets: DataFrame) -> DataFrame:
 
 
 def consistency_check(spans: DataFrame, ner_runs: DataFrame, label_sets: DataFrame,
-                      posts: DataFrame) -> DataFrame:
+                      posts: DataFrame, keep_span_columns: bool = False) -> DataFrame:
     """(span_id, run_id, post_id, valid, reason) for every distinct span_id.
 
     Reasons, first that applies: 'unknown post', 'bad offsets', 'null text',
     'text mismatch', 'label not requested'.  Offsets and slices are in code
-    points of the post's earliest version.
+    points of the post's earliest version.  With ``keep_span_columns`` every
+    column of the span row is kept as well.
     """
     one = spans.dropDuplicates(["span_id"])
     refs = reference_texts(posts)
@@ -66,15 +67,22 @@ def consistency_check(spans: DataFrame, ner_runs: DataFrame, label_sets: DataFra
               .when(F.col("text").isNull(), F.lit("null text"))
               .when(F.col("text") != F.substring(ref, start + 1, end - start), F.lit("text mismatch"))
               .when(F.col("_requested").isNull(), F.lit("label not requested")))
-    return j.select("span_id", "run_id", "post_id", reason.isNull().alias("valid"), reason.alias("reason"))
+    cols = spans.columns if keep_span_columns else ["span_id", "run_id", "post_id"]
+    return j.select(*cols, reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def quarantine(checked: DataFrame, spans: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write the invalid spans with their reason to a Parquet table at ``path``."""
-    bad = (spans.dropDuplicates(["span_id"])
-           .join(checked.where(~F.col("valid")).select("span_id", "reason"), "span_id"))
-    bad.write.mode(mode).parquet(path)
-    return bad
+def check_and_quarantine(spans: DataFrame, ner_runs: DataFrame, label_sets: DataFrame, posts: DataFrame,
+                         path: str) -> DataFrame:
+    """Run the consistency check once and write it, split by validity, to ``path``.
+
+    ``path/valid=false`` is the quarantine table: the invalid spans with all
+    their columns and the reason.  Returns the check read back from the
+    written table, so later actions do not recompute it.
+    """
+    full = consistency_check(spans, ner_runs, label_sets, posts, keep_span_columns=True)
+    full.write.mode("overwrite").partitionBy("valid").parquet(path)
+    back = spans.sparkSession.read.schema(full.schema).parquet(path)
+    return back.select("span_id", "run_id", "post_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
 def clean_spans(spans: DataFrame, ner_runs: DataFrame, label_sets: DataFrame, posts: DataFrame,

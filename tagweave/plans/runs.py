@@ -45,14 +45,14 @@ FROM (
 def span_consistency_check(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Validity and first failing reason of every distinct stored span.
 
-    The invalid spans and their reasons are also written as a Parquet
-    quarantine table, at ``quarantine_path`` or in a fresh folder below the
-    checkpoint root.
+    The check is computed once and written, split by validity, below
+    ``quarantine_path`` or a fresh folder below the checkpoint root; its
+    ``valid=false`` part is the quarantine table of invalid spans with their
+    reasons.
     """
     t = Tables(spark, data_dir)
-    checked = S.consistency_check(t.spans, t.ner_runs, t.label_sets, t.posts)
-    S.quarantine(checked, t.spans, quarantine_path or scratch_path(spark, "quarantine"))
-    return checked
+    return S.check_and_quarantine(t.spans, t.ner_runs, t.label_sets, t.posts,
+                                  quarantine_path or scratch_path(spark, "span-check"))
 
 
 def threshold_filter_spans(spark: SparkSession, data_dir: str) -> DataFrame:

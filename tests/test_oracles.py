@@ -129,3 +129,13 @@ def test_threshold_calibration_matches_sweep_of_evaluation(spark, folder):
         want[label] = (best[0] if best else None, round(best[1], 9) if best else None, ng)
     got = {r.label: (r.best_threshold, norm(r.f1), r.n_gold) for r in runs.threshold_calibration(spark, d).collect()}
     assert got == want
+
+
+def test_quarantine_holds_the_invalid_spans(spark, scratch):
+    d = os.path.join(data_root(), "odd")
+    checked = runs.span_consistency_check(spark, d, quarantine_path=scratch + "/check")
+    bad = {r.span_id: r.reason for r in checked.where("NOT valid").collect()}
+    quarantined = spark.read.parquet(scratch + "/check/valid=false")
+    assert {r.span_id: r.reason for r in quarantined.collect()} == bad
+    assert {"text", "label", "score", "start", "end"} <= set(quarantined.columns)
+    assert bad
