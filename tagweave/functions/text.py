@@ -9,32 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Java's regex engine treats as Unicode white space under (?U).
-_BLANK = r"^[\s\p{Z}\u0085᠎​﻿]*$"
-
-
 def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def cp_length(text) -> Column:
-    """Length in code points; null for null text."""
-    return F.length(as_col(text))
-
-
 def is_empty(text) -> Column:
     return as_col(text) == F.lit("")
 
 
 def is_blank(text) -> Column:
-    """Non-empty text made only of white space."""
-    t = as_col(text)
-    return (F.length(t) > 0) & t.rlike(r"(?U)^\s+$")
-
-
-def is_null_or_empty(text) -> Column:
-    t = as_col(text)
-    return t.isNull() | (t == F.lit(""))
+    """Non-empty text made only of Unicode white space."""
+    return as_col(text).rlike(r"^[\p{IsWhite_Space}]+$")
 
 
 def has_line_break(text) -> Column:

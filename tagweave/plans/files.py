@@ -200,10 +200,6 @@ def outputs_per_source_file(spark: SparkSession, data_dir: str, output_dir: str
     return summary.select("source_file", "folder", "n_rows")
 
 
-def file_label_columns() -> list[str]:
-    return [label_column_name(l) for l in FILE_LABELS]
-
-
 __all__ = ["annotate_file_set", "output_folder"]
 
 

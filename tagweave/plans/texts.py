@@ -80,7 +80,7 @@ def text_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(t.isNull(), 1)).alias("null_texts"),
         F.count(F.when(TX.is_empty(t), 1)).alias("empty_texts"),
-        F.count(F.when(t.rlike(r"^[\p{IsWhite_Space}]+$"), 1)).alias("blank_texts"),
+        F.count(F.when(TX.is_blank(t), 1)).alias("blank_texts"),
         F.count(F.when(F.length(t) > CELL_LIMIT, 1)).alias("over_cell_limit"),
         F.count(F.when(TX.has_line_break(t), 1)).alias("with_line_break"),
         F.count(F.when(TX.has_non_ascii(t), 1)).alias("non_ascii"),

@@ -177,3 +177,12 @@ def test_annotate_files_on_storage(spark, scratch):
     assert status == {"one.csv": ("ok", None), "two.csv": ("failed", "no text column"),
                       "three.csv": ("failed", "empty file")}
     assert os.path.isdir(scratch + "/out/one_entities_output")
+
+
+def test_unreadable_workbooks_are_reported(spark):
+    from conftest import data_root
+
+    d = os.path.join(data_root(), "sf0.1")
+    bad = {r.upload_id for r in FJ.unreadable_workbooks(spark, d).collect()}
+    status = {r.upload_id for r in FJ.upload_file_status(spark, d).collect() if r.reason == "unreadable workbook"}
+    assert bad == status
