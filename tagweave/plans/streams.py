@@ -13,6 +13,7 @@ from tagweave.functions.text import utc_day
 from tagweave.operators import reshape
 from tagweave.operators.annotate import extract_entities, spread
 from tagweave.plans.annotation import DEFAULT_THRESHOLD, PATTERN_LABELS, pattern_extractor
+from tagweave.plans.runs import DEDUPE_SPAN_RETRIES_SQL
 from tagweave.session import scratch_path
 from tagweave.sources.tables import read_table
 from tagweave.streaming import jobs as J
@@ -46,7 +47,7 @@ def run_log_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live per-run counts of succeeded and failed rows from the streamed run log."""
     base = scratch_path(spark, "run-log")
     stream = _table_stream(spark, data_dir, "run_rows")
-    J.run_log_stream(stream, base + "/log", base + "/counts", base + "/checkpoint")
+    J.run_log_stream(stream, base + "/pairs", base + "/counts", base + "/checkpoint")
     return J.read_run_counts(spark, base + "/counts")
 
 
@@ -89,3 +90,18 @@ def annotate_incremental_upsert(spark: SparkSession, data_dir: str, target: str
                           "entities", PATTERN_LABELS)
     J.merge_batches(ann.withColumn("day", utc_day("ingested_at").cast("string")), target, "day")
     return J.read_merged(spark, target)
+
+
+RUN_LOG_STREAM_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT run_id, post_id, attempt, status FROM run_rows),
+p AS (
+  SELECT run_id, post_id, max(CASE WHEN status = 'ok' THEN 1 ELSE 0 END) AS ok,
+         arg_max(status, attempt) AS last, count(DISTINCT attempt) AS n_attempts
+  FROM r GROUP BY run_id, post_id)
+SELECT run_id, sum(ok)::BIGINT AS ok_rows, count(*) FILTER (WHERE last = 'error') AS failed_rows,
+       sum(n_attempts)::BIGINT AS attempts
+FROM p GROUP BY run_id
+"""
+
+# The upserted entity table equals de-duplicating every span row received.
+SPAN_STREAM_DEDUPE_SQL = DEDUPE_SPAN_RETRIES_SQL

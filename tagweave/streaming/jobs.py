@@ -131,36 +131,52 @@ def window_counts(spark: SparkSession, sink: str) -> DataFrame:
 # Per-run counts from the run log
 # --------------------------------------------------------------------------
 
-def run_counts(log: DataFrame) -> DataFrame:
-    """Per run: posts with an ok row, posts whose latest attempt failed, distinct attempts."""
-    rows = log.select("run_id", "post_id", "attempt", "status").distinct()
-    per_post = rows.groupBy("run_id", "post_id").agg(
+def _pair_state(rows: DataFrame) -> DataFrame:
+    """Per (run, post): any ok row, the status of the highest attempt, the attempts seen."""
+    return rows.groupBy("run_id", "post_id").agg(
         F.max(F.when(F.col("status") == "ok", 1).otherwise(0)).alias("_ok"),
         F.max_by("status", "attempt").alias("_last"),
-        F.count_distinct("attempt").alias("_attempts"))
-    return per_post.groupBy("run_id").agg(
+        F.collect_set("attempt").alias("_attempts"))
+
+
+def _per_run(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("run_id").agg(
         F.sum("_ok").cast("long").alias("ok_rows"),
         F.count(F.when(F.col("_last") == "error", 1)).alias("failed_rows"),
-        F.sum("_attempts").cast("long").alias("attempts"))
+        F.sum(F.size("_attempts")).cast("long").alias("attempts"))
+
+
+def run_counts(log: DataFrame) -> DataFrame:
+    """Per run: posts with an ok row, posts whose latest attempt failed, distinct attempts."""
+    return _per_run(_pair_state(log))
 
 
-def run_log_stream(stream: DataFrame, log_table: str, counts_table: str, checkpoint: str) -> None:
+def run_log_stream(stream: DataFrame, pairs_table: str, counts_table: str, checkpoint: str) -> None:
     """Keep a per-run counts table up to date as run-log rows arrive.
 
-    Each batch's rows are stored under the batch id; then the counts of the
-    runs the batch touched are recomputed from the stored log and replace
-    those runs' partitions of the counts table.
+    A streaming aggregation keeps each (run, post) pair's state in the
+    checkpointed state store (exact repeats change nothing).  In update
+    mode a batch emits only the pairs it changed, which are stored as that
+    batch's part of the pairs table; the counts of the runs it touched are
+    then recomputed from their pairs' latest states and replace those runs'
+    partitions of the counts table.
     """
     spark = stream.sparkSession
+    state = _pair_state(stream.select("run_id", "post_id", "attempt", "status"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.dropDuplicates(), log_table, batch_id)
+        _write_batch(batch, pairs_table, batch_id)
         touched = batch.select("run_id").distinct()
-        log = spark.read.parquet(log_table).join(touched, "run_id", "left_semi")
-        (run_counts(log).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        parts = spark.read.parquet(pairs_table).join(touched, "run_id", "left_semi")
+        latest = (parts.groupBy("run_id", "post_id")
+                  .agg(F.max_by(F.struct("_ok", "_last", "_attempts"), "batch_id").alias("_s"))
+                  .select("run_id", "post_id", "_s.*"))
+        (_per_run(latest).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(counts_table))
 
-    run_available(stream.select("run_id", "post_id", "attempt", "status"), each, checkpoint)
+    q = (state.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
 def read_run_counts(spark: SparkSession, counts_table: str) -> DataFrame:

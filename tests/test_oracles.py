@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same
-from tagweave.plans import annotation, files, rows, runs, texts, validation
+from tagweave.plans import annotation, files, rows, runs, streams, texts, validation
 
 CASES = [
     (annotation.pattern_annotate_documents, annotation.PATTERN_ANNOTATE_DOCUMENTS_SQL),
@@ -38,6 +38,8 @@ CASES = [
     (texts.text_counts, texts.TEXT_COUNTS_SQL),
     (texts.dedup_savings, texts.DEDUP_SAVINGS_SQL),
     (files.read_by_extension, files.READ_BY_EXTENSION_SQL),
+    (streams.run_log_stream_counts, streams.RUN_LOG_STREAM_COUNTS_SQL),
+    (streams.span_stream_dedupe, streams.SPAN_STREAM_DEDUPE_SQL),
 ]
 
 

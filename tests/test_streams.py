@@ -139,3 +139,17 @@ def test_span_stream_resumes_after_restart(spark):
     _feed(src, files[2:])
     J.span_dedupe_stream(J.read_stream(spark, src, spans.schema, max_files_per_trigger=2), out + "/sink", out + "/c")
     assert _rows(J.read_deduped_spans(spark, out + "/sink")) == _rows(S.dedupe_retries(spans))
+
+
+def test_run_log_stream_resumes_after_restart(spark):
+    d = os.path.join(data_root(), FOLDER)
+    run_rows = read_table(spark, d, "run_rows")
+    src, files = _staged_source(spark, run_rows, 5, 10)
+    out = tempfile.mkdtemp(prefix="tagweave-stream-out-")
+    _feed(src, files[:2])
+    J.run_log_stream(J.read_stream(spark, src, run_rows.schema, max_files_per_trigger=1), out + "/p", out + "/n",
+                     out + "/c")
+    _feed(src, files[2:])
+    J.run_log_stream(J.read_stream(spark, src, run_rows.schema, max_files_per_trigger=1), out + "/p", out + "/n",
+                     out + "/c")
+    assert _rows(J.read_run_counts(spark, out + "/n")) == _rows(J.run_counts(run_rows))
