@@ -21,6 +21,7 @@ and are returned in order of start without overlaps.
 from __future__ import annotations
 
 import hashlib
+import re
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -151,6 +152,12 @@ def marked_matches(parts: Column) -> Column:
     return F.aggregate(pairs, zero, step, lambda acc: acc["out"])
 
 
+def _meta_candidate(z, meta: Column, text: Column) -> Column:
+    m = F.element_at(meta, z["r"] + 1)
+    return candidate(z["s"], z["e"], F.substring(text, z["s"] + 1, z["e"] - z["s"]), m["label"], m["score"],
+                     m["rank"], m["id"])
+
+
 def _rule_candidate(rule: Rule, rank: int):
     def make(m):
         return candidate(m["start"], m["end"], m["text"], F.lit(rule.label), F.lit(float(rule.score)),
@@ -158,6 +165,95 @@ def _rule_candidate(rule: Rule, rank: int):
     return make
 
 
+# Pattern syntax that means the same to Java's regex engine and to Python's
+# ``re`` with the ASCII flag: literal characters, escaped punctuation, \t \n
+# \r \f, the ASCII classes \d \w \s, simple bracket classes, groups,
+# lookarounds, alternation and quantifiers.  Dot, anchors, word boundaries,
+# Unicode properties, quoting, inline flags other than a leading (?i), and
+# nested or intersected classes are left to the JVM.
+_SHARED_SYNTAX = re.compile(r"""
+    \A(?:\(\?i\))?
+    (?: [^\\.^$\[\]]
+      | \\[\\.+*?()\[\]{}|^$/@\#&~\-'"!%=<>:,;` ]
+      | \\[dDwWsStnrf]
+      | \[\^?(?:[^\\\[\]&^]|\\[\\\[\]^\-dDwWsStnrf.'"()<>/@\#&~!%=:,;`+*?{}|$])+\]
+    )*\Z""", re.VERBOSE)
+
+
+def python_equivalent(pattern: str) -> bool:
+    """True when ``pattern`` matches exactly the same way in Java and in Python ``re``.
+
+    Patterns that can match the empty string are excluded as well, since the
+    two engines resume differently after an empty match.
+    """
+    if not _SHARED_SYNTAX.match(pattern) or re.search(r"\(\?[a-zA-Z]", pattern[4:] if pattern.startswith("(?i)")
+                                                       else pattern):
+        return False
+    try:
+        compiled = re.compile(pattern, re.ASCII)
+    except re.error:
+        return False
+    return compiled.search("") is None
+
+
+_COMPILED: dict[str, list] = {}
+
+_RULE_HITS_T = T.StructType([
+    T.StructField("start", T.ArrayType(T.IntegerType())),
+    T.StructField("end", T.ArrayType(T.IntegerType())),
+    T.StructField("rule", T.ArrayType(T.IntegerType())),
+])
+
+
+def _rule_hits_udf(patterns: list[str]):
+    """All non-overlapping matches of each pattern, left to right, as parallel arrays."""
+    key = "\u0000".join(patterns)
+
+    @F.pandas_udf(_RULE_HITS_T)
+    def rule_hits(texts: pd.Series) -> pd.DataFrame:
+        compiled = _COMPILED.get(key)
+        if compiled is None:
+            compiled = [re.compile(p, re.ASCII) for p in patterns]
+            _COMPILED[key] = compiled
+        starts, ends, rules = [], [], []
+        for t in texts:
+            s, e, r = [], [], []
+            if isinstance(t, str) and t:
+                for i, rx in enumerate(compiled):
+                    for m in rx.finditer(t):
+                        if m.end() > m.start():
+                            s.append(m.start())
+                            e.append(m.end())
+                            r.append(i)
+            starts.append(s)
+            ends.append(e)
+            rules.append(r)
+        return pd.DataFrame({"start": starts, "end": ends, "rule": rules})
+
+    return rule_hits.asNondeterministic()
+
+
+def _label_texts_udf(patterns: list[str]):
+    """Texts of all non-overlapping, non-empty matches of each pattern, one array per pattern."""
+    key = "\u0001".join(patterns)
+    schema = T.StructType([T.StructField(f"l{i}", T.ArrayType(T.StringType())) for i in range(len(patterns))])
+
+    @F.pandas_udf(schema)
+    def label_texts(texts: pd.Series) -> pd.DataFrame:
+        compiled = _COMPILED.get(key)
+        if compiled is None:
+            compiled = [re.compile(p, re.ASCII) for p in patterns]
+            _COMPILED[key] = compiled
+        cols = [[] for _ in patterns]
+        for t in texts:
+            for i, rx in enumerate(compiled):
+                cols[i].append([m.group(0) for m in rx.finditer(t) if m.end() > m.start()]
+                               if isinstance(t, str) else [])
+        return pd.DataFrame({f"l{i}": c for i, c in enumerate(cols)})
+
+    return label_texts.asNondeterministic()
+
+
 class PatternExtractor:
     """Regular-expression rules (Java syntax), each with a label and a score.
 
@@ -171,9 +267,12 @@ class PatternExtractor:
 
     MAX_RULES = 5000
 
-    def __init__(self, rules: Iterable[Rule | tuple], max_chars: int | None = None):
+    def __init__(self, rules: Iterable[Rule | tuple], max_chars: int | None = None, engine: str = "auto"):
+        if engine not in ("auto", "jvm"):
+            raise ValueError("engine must be 'auto' or 'jvm'")
         self.rules = [r if isinstance(r, Rule) else Rule(*r) for r in rules]
         self.max_chars = max_chars
+        self.engine = engine
 
     @classmethod
     def from_table(cls, rules: DataFrame, max_rules: int = MAX_RULES, **kw) -> PatternExtractor:
@@ -186,7 +285,7 @@ class PatternExtractor:
         return cls([Rule(i + 1, label, p, score) for i, (label, p) in enumerate(patterns.items())], **kw)
 
     def with_max_chars(self, max_chars: int | None) -> PatternExtractor:
-        return PatternExtractor(self.rules, max_chars=max_chars)
+        return PatternExtractor(self.rules, max_chars=max_chars, engine=self.engine)
 
     def active_rules(self, labels: Sequence[str], threshold: float) -> list[Rule]:
         wanted = set(labels)
@@ -219,11 +318,27 @@ class PatternExtractor:
         optimizer keeps that projection apart because its columns are used
         several times, so no regex is evaluated twice.
         """
-        rules = self.active_rules(labels, threshold)
         ranks = label_ranks(labels)
         text = F.col(text_col)
         if self.max_chars is not None:
             text = F.when(F.coalesce(F.length(text) <= F.lit(self.max_chars), F.lit(True)), text)
+        rules = self.active_rules(labels, threshold)
+        fast = [r for r in rules if self.engine == "auto" and python_equivalent(r.pattern)]
+        rules = [r for r in rules if r not in fast]
+        fast_parts = []
+        if fast:
+            # Rules whose syntax reads the same in both engines run together in
+            # one Arrow-batched pass of Python's regex engine, which scans these
+            # patterns far faster than Java's; offsets are code points in both.
+            ship_package(df.sparkSession)
+            hits = _rule_hits_udf([r.pattern for r in fast])(text)
+            df = df.withColumn("_rx_h", evaluate_once(hits))
+            meta = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(float(r.score)).alias("score"),
+                                      F.lit(ranks[r.label]).alias("rank"), F.lit(r.rule_id).alias("id"))
+                             for r in fast])
+            zipped = F.arrays_zip(F.col("_rx_h.start").alias("s"), F.col("_rx_h.end").alias("e"),
+                                  F.col("_rx_h.rule").alias("r"))
+            fast_parts.append(F.transform(zipped, lambda z: _meta_candidate(z, meta, F.col(text_col))))
         # One regexp_replace pass frames every match with marker characters;
         # texts already holding a marker take the split/extract pair instead.
         plain = ~(text.contains(_OPEN) | text.contains(_CLOSE))
@@ -234,18 +349,40 @@ class PatternExtractor:
             passes[f"_rx_m{i}"] = evaluate_once(F.when(~plain, F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0))))
             passes[f"_rx_p{i}"] = evaluate_once(F.when(~plain, F.split(text, r.pattern, -1)))
         staged = df.withColumns(passes) if passes else df
-        parts = [F.transform(F.coalesce(marked_matches(F.col(f"_rx_k{i}")),
-                                        matches_from(F.col(f"_rx_m{i}"), F.col(f"_rx_p{i}"))),
-                             _rule_candidate(r, ranks[r.label]))
-                 for i, r in enumerate(rules)]
+        parts = fast_parts + [F.transform(F.coalesce(marked_matches(F.col(f"_rx_k{i}")),
+                                                     matches_from(F.col(f"_rx_m{i}"), F.col(f"_rx_p{i}"))),
+                                          _rule_candidate(r, ranks[r.label]))
+                              for i, r in enumerate(rules)]
         if not parts:
             cands = empty_candidates()
         else:
             cands = F.coalesce(F.concat(*parts) if len(parts) > 1 else parts[0], empty_candidates())
         staged = staged.withColumn("_rx_c", cands).drop(*passes.keys())
+        if fast:
+            staged = staged.drop("_rx_h")
         ents = resolve_overlaps(F.col("_rx_c")) if resolve else keep_all(F.col("_rx_c"))
         return staged.withColumn(out, _result(ents, F.col(text_col), self.max_chars)).drop("_rx_c")
 
+    def label_matches_frame(self, df: DataFrame, text_col: str, labels: Sequence[str],
+                            out_names: Sequence[str]) -> DataFrame:
+        """Adds one ``array<string>`` column per label: its matches on their own, left to right.
+
+        Labels are independent (matches of different labels may overlap).
+        When every label's pattern reads the same in Java and Python, one
+        Arrow-batched pass of Python's regex engine finds them all;
+        otherwise each label is one ``regexp_extract_all``.
+        """
+        pats = []
+        for label in labels:
+            own = [r.pattern for r in self.rules if r.label == label]
+            pats.append(own[0] if len(own) == 1 else "|".join(f"(?:{p})" for p in own) if own else None)
+        if self.engine == "auto" and pats and all(p is not None and python_equivalent(p) for p in pats):
+            ship_package(df.sparkSession)
+            found = evaluate_once(_label_texts_udf(pats)(F.col(text_col)))
+            staged = df.withColumn("_lm", found)
+            return staged.withColumns({n: F.col(f"_lm.l{i}") for i, n in enumerate(out_names)}).drop("_lm")
+        return df.withColumns({n: self.label_matches(text_col, l) for n, l in zip(out_names, labels)})
+
     def label_matches(self, text, label: str) -> Column:
         """Matches of one label's rules on their own, joined left to right.
 

@@ -60,17 +60,18 @@ def lexicon_extractor(spark: SparkSession, data_dir: str, **kw) -> LexiconExtrac
 
 def _fixed_wide(df: DataFrame, keys: list[str]) -> DataFrame:
     ext = PatternExtractor.from_patterns(FIXED_PATTERNS)
-    cols = [F.array_join(ext.label_matches("text", label), ", ").alias(label_column_name(label))
-            for label in FIXED_PATTERNS]
-    return spread(df.select(*keys, "text")).select(*keys, *cols)
+    labels = list(FIXED_PATTERNS)
+    names = [label_column_name(l) for l in labels]
+    found = ext.label_matches_frame(spread(df.select(*keys, "text")), "text", labels, names)
+    return found.select(*keys, *[F.array_join(n, ", ").alias(n) for n in names])
 
 
 def pattern_annotate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """documents annotated with the four fixed patterns, one joined column per label.
 
     Each label is matched on its own (matches of different labels may
-    overlap), so this is the fast path: one ``regexp_extract_all`` per label,
-    in whole-stage generated code, with no offsets or resolution.
+    overlap), so this is the fast path: the matches of each label, with no
+    offsets or resolution.
     """
     return _fixed_wide(read_table(spark, data_dir, "documents"), ["doc_id"])
 

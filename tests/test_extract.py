@@ -99,9 +99,16 @@ def test_one_extractor_evaluation_in_plan(spark, small_dir):
     assert plan.count("ArrowEvalPython") == 1
 
 
-def test_pattern_path_has_no_python(spark, small_dir):
-    plan = A.pattern_entities_long(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan
+def test_pattern_engines_plans_and_results(spark, small_dir):
+    posts = read_table(spark, small_dir, "posts").select("post_id", "ingested_at", "text")
+    rules = read_table(spark, small_dir, "regex_rules")
+    jvm = PatternExtractor.from_table(rules, engine="jvm")
+    auto = PatternExtractor.from_table(rules)
+    a = extract_entities(posts, "text", jvm, PATTERN_LABELS, 0.4)
+    b = extract_entities(posts, "text", auto, PATTERN_LABELS, 0.4)
+    assert "Python" not in a._jdf.queryExecution().executedPlan().toString()
+    assert b._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(a.collect()) == sorted(b.collect())
 
 
 def test_label_validation():
