@@ -56,7 +56,9 @@ def consistency_check(spans: DataFrame, ner_runs: DataFrame, label_sets: DataFra
     column of the span row is kept as well.
     """
     one = spans.dropDuplicates(["span_id"])
-    refs = reference_texts(posts)
+    # Only posts that have spans need their reference text; the semi-join
+    # lets adaptive execution filter posts before their texts are shuffled.
+    refs = reference_texts(posts.join(spans.select("post_id").distinct(), "post_id", "left_semi"))
     labels = run_labels(ner_runs, label_sets).withColumn("_requested", F.lit(True))
     j = (one.join(refs, "post_id", "left")
          .join(labels, ["run_id", "label"], "left"))
