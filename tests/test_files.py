@@ -116,13 +116,13 @@ def test_xlsx_sink_round_trip_and_limits(spark, scratch):
 
 
 def test_one_folder_per_file(spark, scratch):
-    df = spark.createDataFrame([("Survey p000 wave 1.CSV", 1), ("a.b.csv", 2), ("a.b.csv", 3)],
+    df = spark.createDataFrame([("Feedback p000 wave 1.CSV", 1), ("a.b.csv", 2), ("a.b.csv", 3)],
                                "source_file string, v long")
     summary = {r.source_file: (r.folder, r.n_rows) for r in write_per_file(df, "source_file", scratch).collect()}
-    assert summary["Survey p000 wave 1.CSV"] == ("Survey p000 wave 1_entities_output", 1)
+    assert summary["Feedback p000 wave 1.CSV"] == ("Feedback p000 wave 1_entities_output", 1)
     assert summary["a.b.csv"] == ("a.b_entities_output", 2)
     assert sorted(d for d in os.listdir(scratch) if not d.startswith((".", "_"))) == [
-        "Survey p000 wave 1_entities_output", "a.b_entities_output"]
+        "Feedback p000 wave 1_entities_output", "a.b_entities_output"]
 
 
 def test_files_on_storage(spark, scratch):
