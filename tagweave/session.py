@@ -23,6 +23,9 @@ def build_session(master: str | None = None, app_name: str = "tagweave",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Texts reach tens of thousands of characters; smaller Arrow batches
+        # bound the memory of the Python extractors.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
