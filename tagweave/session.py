@@ -24,8 +24,8 @@ def build_session(master: str | None = None, app_name: str = "tagweave",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Texts reach tens of thousands of characters; smaller Arrow batches
-        # bound the memory of the Python extractors.
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+        # than the default 10,000 rows bound the memory of Python extractors.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4000",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
