@@ -181,3 +181,27 @@ def test_merge_pivot_and_fail_policy(spark):
     bounded = LexiconExtractor(terms, max_chars=5)
     with pytest.raises(Exception):
         annotate(df, "text", ["company"], bounded, 0.4, on_error="fail").collect()
+
+
+class SmallPassLexicon(LexiconExtractor):
+    """The dictionary extractor with tiny bounds, to exercise the split and broadcast paths."""
+
+    TERMS_PER_PASS = 3
+    BROADCAST_FROM = 2
+
+
+def test_lexicon_split_into_passes_gives_same_entities(spark, small_dir):
+    posts = read_table(spark, small_dir, "posts").select("post_id", "ingested_at", "text")
+    lexicon = read_table(spark, small_dir, "lexicon")
+    whole = extract_entities(posts, "text", LexiconExtractor.from_table(lexicon), LEXICON_LABELS, 0.4)
+    split = extract_entities(posts, "text", SmallPassLexicon.from_table(lexicon), LEXICON_LABELS, 0.4)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("match_terms(") >= 2
+    assert sorted(whole.collect()) == sorted(split.collect())
+
+
+def test_configuration_tables_are_bounded(spark):
+    rules = spark.createDataFrame([(i, "x", "a", 0.5) for i in range(5)], "rule_id long, label string, pattern string, score double")
+    with pytest.raises(ValueError):
+        PatternExtractor.from_table(rules, max_rules=4)
+    assert len(PatternExtractor.from_table(rules, max_rules=5).rules) == 5
