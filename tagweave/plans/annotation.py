@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tagweave.functions.text import utc_day
 from tagweave.operators import reshape
 from tagweave.operators.graph import connected_components
-from tagweave.operators.annotate import annotate, extract_distinct, extract_entities, spread
+from tagweave.operators.annotate import annotate, annotate_to_files, extract_distinct, extract_entities, spread
 from tagweave.operators.extractors import LexiconExtractor, PatternExtractor
 from tagweave.operators.labels import label_column_name
 from tagweave.operators.rows import filter_text
@@ -121,6 +121,19 @@ def annotate_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotate(df, "text", PATTERN_LABELS, ext, DEFAULT_THRESHOLD, form="wide")
 
 
+def annotate_table_wide_to_files(spark: SparkSession, data_dir: str, out_dir: str):
+    """The same annotation as :func:`annotate_table_wide`, run as a whole job.
+
+    Labels and the filter are checked before any data is read; the result
+    is written once as UTF-8 CSV with a header and as one-sheet XLSX
+    workbooks (texts as plain strings) below ``out_dir``; returns the rows
+    processed, the rows failed and the elapsed time.
+    """
+    return annotate_to_files(spread(posts(spark, data_dir)), "text", PATTERN_LABELS,
+                             pattern_extractor(spark, data_dir), DEFAULT_THRESHOLD, out_dir,
+                             filter_pattern=WIDE_FILTER)
+
+
 def _version_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary entities of every post version.
 

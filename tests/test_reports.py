@@ -372,3 +372,13 @@ def test_validations(spark, folder):
             assert rules[rid] == (False, None)
             continue
         assert rules[rid] == (True, compiled.fullmatch("") is not None)
+
+
+def test_table_wide_job_writes_files(spark, scratch):
+    d = data("odd")
+    report = A.annotate_table_wide_to_files(spark, d.dir, scratch)
+    wide = A.annotate_table_wide(spark, d.dir)
+    assert report.rows_processed == wide.count() and report.rows_failed == 0
+    written = spark.read.parquet(scratch + "/table").drop("status", "error")
+    assert Counter(tuple(r) for r in written.collect()) == Counter(tuple(r) for r in wide.collect())
+    assert os.path.isdir(scratch + "/csv") and os.path.isdir(scratch + "/xlsx")
