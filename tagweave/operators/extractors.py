@@ -5,9 +5,12 @@ An extractor turns a text column into a column of
 confidence threshold.  Spans use code-point offsets from 0, end exclusive,
 and are returned in order of start without overlaps.
 
-* :class:`PatternExtractor` — regular-expression rules, each with a label and a
-  score.  Matching runs in the JVM (``regexp_extract_all`` and ``split`` give the
-  matches and the text between them, whose lengths give the offsets).
+* :class:`PatternExtractor` — regular-expression rules (Java syntax), each with
+  a label and a score.  Rules whose syntax means the same to Python's ``re``
+  run together in one Arrow-batched Python pass, which scans them far faster
+  than Java's engine; the others run in the JVM (``regexp_replace`` frames
+  the matches and a literal ``split`` gives the text between them, whose
+  lengths give the offsets).  Overlaps are resolved in the JVM.
 * :class:`LexiconExtractor` — a term dictionary matched as exact,
   case-sensitive substrings, overlaps included.  Spark has no multi-pattern
   substring matcher, so an Aho-Corasick automaton runs in an Arrow-batched
@@ -261,8 +264,9 @@ class PatternExtractor:
     score is above the threshold take part.  Each rule yields all its
     non-overlapping, non-empty matches; overlaps between rules are resolved by
     rank (higher score, longer span, earlier start, earlier label, lower
-    rule_id).  Only the offsets, labels and scores of candidates are carried
-    between steps; all of it stays in the JVM.
+    rule_id).  ``engine="auto"`` matches rules of shared syntax (see
+    :func:`python_equivalent`) in one Python pass and the rest in the JVM;
+    ``engine="jvm"`` keeps every rule in the JVM.  Both give the same spans.
     """
 
     MAX_RULES = 5000
