@@ -16,9 +16,10 @@ from tagweave.operators.extractors import (
     ModelExtractor,
     PatternExtractor,
 )
-from tagweave.operators.annotate import annotate, extract_entities
+from tagweave.operators.annotate import annotate, annotate_to_files, extract_entities, merge_annotations
 from tagweave.operators.reshape import (
     label_column_name,
+    pivot_long,
     to_arrays,
     to_by_label,
     to_long,
@@ -30,8 +31,11 @@ __all__ = [
     "ModelExtractor",
     "PatternExtractor",
     "annotate",
+    "annotate_to_files",
     "extract_entities",
     "label_column_name",
+    "merge_annotations",
+    "pivot_long",
     "to_arrays",
     "to_by_label",
     "to_long",
