@@ -205,3 +205,15 @@ def test_configuration_tables_are_bounded(spark):
     with pytest.raises(ValueError):
         PatternExtractor.from_table(rules, max_rules=4)
     assert len(PatternExtractor.from_table(rules, max_rules=5).rules) == 5
+
+
+def test_shared_syntax_check():
+    from tagweave.operators.extractors import python_equivalent
+
+    same = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
+            r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}", "Apache License|MIT License", r"https?://[^\s\"'()<>]+",
+            r"(?i)sore (?:arm|throat)", r"[0-9]++x", r"(?<=a)b"]
+    differ = ["a.b", "^a", "a$", r"\bword", r"\p{L}+", r"\Qa.b\E", "(?x) a b", "(?u)x", "(?U)x",
+              "[a-z&&[^b]]", "[a[b]]", "a*", "(unclosed", "a(?i)b", r"\x{41}", r"\Aa", "(?<n>a)"]
+    assert all(python_equivalent(p) for p in same)
+    assert not any(python_equivalent(p) for p in differ)
