@@ -217,3 +217,12 @@ def test_shared_syntax_check():
               "[a-z&&[^b]]", "[a[b]]", "a*", "(unclosed", "a(?i)b", r"\x{41}", r"\Aa", "(?<n>a)"]
     assert all(python_equivalent(p) for p in same)
     assert not any(python_equivalent(p) for p in differ)
+
+
+def test_spread_only_when_splits_are_few(spark):
+    from tagweave.operators.annotate import spread
+
+    many = spark.range(1000).repartition(64)
+    assert spread(many).rdd.getNumPartitions() == 64
+    one = spark.range(1000).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
