@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.llm.bpe import decode_ids, encode_texts
 from tagweave.llm.exact_dedup import exact_duplicates
+from tagweave.llm.license_scan import scan_licenses
 from tagweave.llm.ngram_join import ngram_groups
 from tagweave.llm.packing import pack_documents
 from tagweave.llm.quality_rules import measure_quality, verdict
 from tagweave.llm.repeated_passages import remove_repeated_passages
+from tagweave.llm.toxicity import fit_toxicity, score_toxicity
+from tagweave.llm.warc import read_warc, write_warc
+from tagweave.session import scratch_path
 from tagweave.sources.tables import read_table
 
 
@@ -48,3 +53,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_quality(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & verdict()).alias("kept"))
+
+
+def bpe_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with the word-end vocabulary and decode them, as token counts and digests."""
+    path = tokenizer_file("word_bpe_49k.json")
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), path)
+    return decode_ids(encoded, path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and texts in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", F.col("mentions").alias("n_base"), "first_word", "last_word",
+        F.col("mention_labels").alias("base_labels"), "labels", "score")
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files in the scratch folder and read them back."""
+    folder = scratch_path(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model trained on the labelled documents outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_toxicity(docs.join(labels, "doc_id").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
