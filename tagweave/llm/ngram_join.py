@@ -267,7 +267,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     frequent = _frequent_grams(texts, join, "text")
     rows = staged(_nodes(texts, join), "ngram-nodes")
 
-    signed = _signed(texts, join, frequent)
+    signed = staged(_signed(texts, join, frequent), "ngram-signed")
     several = staged(signed.groupBy("signature").agg(F.min("set_id").alias("center"), F.max("set_id").alias("last"))
                      .where("center < last").drop("last"), "ngram-signatures")
     shared = staged(signed.join(several, "signature").distinct(), "ngram-shared")
