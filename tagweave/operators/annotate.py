@@ -126,7 +126,7 @@ def extract_distinct(df: DataFrame, text_col: str, extractor, labels: Sequence[s
              .groupBy(F.sha2("_t", 256).alias("_k")).agg(F.any_value("_t").alias("_t")))
     if observation is not None:
         texts = texts.observe(observation, F.count(F.lit(1)).alias("distinct_texts"))
-    results = extract_entities(spread(texts), "_t", extractor, labels, threshold, out="_entities",
+    results = extract_entities(texts, "_t", extractor, labels, threshold, out="_entities",
                                error_col="_error")
     rows = df.withColumn("_k", key).drop(text_col)
     joined = rows.join(results.withColumnRenamed("_t", text_col), on="_k", how="left").drop("_k")

@@ -30,6 +30,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,9 +69,10 @@ def _result(entities: Column, text: Column, max_chars: int | None) -> Column:
     )
 
 
-def _collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
+def _collect_bounded(df: DataFrame, limit: int | None, what: str) -> list:
+    """All rows of a configuration table; an error beyond the caller's limit, if there is one."""
+    rows = df.collect() if limit is None else df.limit(limit + 1).collect()
+    if limit is not None and len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows; raise the bound explicitly if intended")
     return rows
 
@@ -269,8 +271,6 @@ class PatternExtractor:
     ``engine="jvm"`` keeps every rule in the JVM.  Both give the same spans.
     """
 
-    MAX_RULES = 5000
-
     def __init__(self, rules: Iterable[Rule | tuple], max_chars: int | None = None, engine: str = "auto"):
         if engine not in ("auto", "jvm"):
             raise ValueError("engine must be 'auto' or 'jvm'")
@@ -279,8 +279,8 @@ class PatternExtractor:
         self.engine = engine
 
     @classmethod
-    def from_table(cls, rules: DataFrame, max_rules: int = MAX_RULES, **kw) -> PatternExtractor:
-        """Rules from a ``(rule_id, label, pattern, score)`` table of bounded size."""
+    def from_table(cls, rules: DataFrame, max_rules: int | None = None, **kw) -> PatternExtractor:
+        """Rules from a ``(rule_id, label, pattern, score)`` table; ``max_rules`` refuses larger ones."""
         rows = _collect_bounded(rules.select("rule_id", "label", "pattern", "score"), max_rules, "rule table")
         return cls([Rule(int(r.rule_id), r.label, r.pattern, float(r.score)) for r in rows], **kw)
 
@@ -457,13 +457,10 @@ def find_terms(auto, text) -> tuple[list, list, list, list, list]:
     return s, e, r, sc, i
 
 
-def _term_udf(entries_ref, key: str):
-    def fetch():
-        return entries_ref.value if hasattr(entries_ref, "value") else entries_ref
-
+def _term_udf(entries, key: str):
     @F.pandas_udf(_MATCH_T)
     def match_terms(texts: pd.Series) -> pd.DataFrame:
-        auto = _automaton(key, fetch())
+        auto = _automaton(key, entries.value)
         cols = ([], [], [], [], [])
         for t in texts:
             for acc, vals in zip(cols, find_terms(auto, t)):
@@ -479,22 +476,20 @@ class LexiconExtractor:
     Every occurrence of every term whose label is requested and whose score is
     above the threshold is a candidate, overlapping occurrences included; no
     word boundaries, trimming or normalisation.  The term list travels to the
-    executors with the UDF (a broadcast variable above ``BROADCAST_FROM``
-    entries) and is bounded by ``MAX_TERMS``; above ``TERMS_PER_PASS`` entries
-    it is split into several automata whose candidates are concatenated before
-    resolution, so no single worker holds more than one pass's terms.
+    executors as broadcast variables of ``TERMS_PER_PASS`` entries each, with
+    one automaton per variable; their candidates are concatenated before
+    resolution.  A worker keeps all automata of a job, so the dictionary has to
+    fit into its memory.
     """
 
-    MAX_TERMS = 20_000_000
     TERMS_PER_PASS = 2_000_000
-    BROADCAST_FROM = 20_000
 
     def __init__(self, terms: Iterable[Term | tuple], max_chars: int | None = None):
         self.terms = [t if isinstance(t, Term) else Term(*t) for t in terms]
         self.max_chars = max_chars
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_terms: int = MAX_TERMS, **kw) -> LexiconExtractor:
+    def from_table(cls, lexicon: DataFrame, max_terms: int | None = None, **kw) -> LexiconExtractor:
         rows = _collect_bounded(lexicon.select("term_id", "term", "label", "score"), max_terms, "lexicon")
         return cls([Term(int(r.term_id), r.term, r.label, float(r.score)) for r in rows], **kw)
 
@@ -506,42 +501,52 @@ class LexiconExtractor:
         return [(t.term, ranks[t.label], float(t.score), int(t.term_id)) for t in self.terms
                 if t.label in ranks and t.score > threshold and t.term]
 
-    def candidates(self, text: Column, labels: Sequence[str], threshold: float,
-                   spark: SparkSession | None = None) -> Column:
+    def matches(self, text: Column, labels: Sequence[str], threshold: float, spark: SparkSession) -> list[Column]:
+        """One column of term matches per pass over the dictionary."""
         entries = self.active_terms(labels, threshold)
-        if not entries:
-            return empty_candidates()
-        spark = spark or SparkSession.getActiveSession()
         ship_package(spark)
-        label_arr = F.array(*[F.lit(label) for label in labels])
-        parts = []
+        passes = []
         for lo in range(0, len(entries), self.TERMS_PER_PASS):
             chunk = entries[lo:lo + self.TERMS_PER_PASS]
             key = hashlib.sha1(repr(chunk).encode("utf-8")).hexdigest()
-            ref = chunk
-            if len(chunk) >= self.BROADCAST_FROM:
-                ref = spark.sparkContext.broadcast(chunk)
-            m = _term_udf(ref, key)(text)
+            passes.append(_term_udf(spark.sparkContext.broadcast(chunk), key)(text))
+        return passes
+
+    def candidates(self, text: Column, labels: Sequence[str], matches: Sequence[Column]) -> Column:
+        label_arr = F.array(*[F.lit(label) for label in labels])
+        parts = []
+        for m in matches:
             zipped = F.arrays_zip(m["start"].alias("s"), m["end"].alias("e"), m["rank"].alias("r"),
                                   m["score"].alias("sc"), m["id"].alias("i"))
             parts.append(F.transform(zipped, lambda z: candidate(
                 z["s"], z["e"], F.substring(text, z["s"] + 1, z["e"] - z["s"]),
                 F.element_at(label_arr, z["r"] + 1), z["sc"], z["r"], z["i"])))
-        cands = F.concat(*parts) if len(parts) > 1 else parts[0]
-        return F.coalesce(cands, empty_candidates())
+        if not parts:
+            return empty_candidates()
+        return F.coalesce(F.concat(*parts) if len(parts) > 1 else parts[0], empty_candidates())
 
     def extract(self, text, labels: Sequence[str], threshold: float, resolve: bool = True,
                 spark: SparkSession | None = None) -> Column:
         text = as_col(text)
-        cands = self.candidates(text, labels, threshold, spark=spark)
+        matches = self.matches(text, labels, threshold, spark or SparkSession.getActiveSession())
+        cands = self.candidates(text, labels, matches)
         ents = resolve_overlaps(cands) if resolve else keep_all(cands)
         return _result(ents, text, self.max_chars)
 
     def extract_frame(self, df: DataFrame, text_col: str, labels: Sequence[str], threshold: float,
                       out: str, resolve: bool = True) -> DataFrame:
-        """Adds ``out`` (the result struct) using the DataFrame's own session."""
-        return df.withColumn(out, self.extract(F.col(text_col).cast("string"), labels, threshold, resolve,
-                                               spark=df.sparkSession))
+        """Adds ``out`` (the result struct), matching every text once.
+
+        The matches are projected first: an expression that reads several of
+        their fields would otherwise run the matcher once for each.
+        """
+        text = F.col(text_col).cast("string")
+        matches = self.matches(text, labels, threshold, df.sparkSession)
+        names = [f"_terms_{i}" for i in range(len(matches))]
+        df = df.withColumns({n: evaluate_once(m) for n, m in zip(names, matches)})
+        cands = self.candidates(text, labels, [F.col(n) for n in names])
+        ents = resolve_overlaps(cands) if resolve else keep_all(cands)
+        return df.withColumn(out, _result(ents, text, self.max_chars)).drop(*names)
 
 
 # --------------------------------------------------------------------------
@@ -636,7 +641,7 @@ def run_model_batch(model, texts: list, labels: list[str], threshold: float, win
             _collect(found[i], texts[i], lo, model.predict_entities(texts[i][lo:hi], labels, threshold=threshold),
                      wanted, threshold)
         except Exception as exc:
-            errors[i] = f"{type(exc).__name__}: {exc}"[:500]
+            errors[i] = f"{type(exc).__name__}: {exc}"
 
     k = 0
     while k < len(work):
@@ -685,7 +690,9 @@ class ModelExtractor:
         self.max_chars = max_chars
 
     def _udf(self, labels: list[str], threshold: float):
-        loader, key, window, max_chars = self.loader, self.name, self.window, self.max_chars
+        loader, window, max_chars = self.loader, self.window, self.max_chars
+        # Loaders can share a name and differ in what they close over.
+        key = hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
         batch_size, batch_chars = self.batch_size, self.batch_chars
 
         @F.pandas_udf(RESULT)

@@ -88,7 +88,7 @@ def csv_lenient_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = _csv_records(spark, data_dir).where(
         F.array_sort(F.col("header")) == F.array(*[F.lit(c) for c in TYPED_COLUMNS]))
     id_s, date_s, rating_s = U.column_value("id"), U.column_value("date"), U.column_value("rating")
-    day = F.regexp_extract(date_s, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?: .*)?$", 1)
+    day = F.regexp_extract(date_s, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]+)?)?)?$", 1)
     return recs.select(
         "upload_id", "row_index",
         F.when(id_s.rlike("^[0-9]+$"), id_s.try_cast("int")).alias("id"),

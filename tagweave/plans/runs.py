@@ -296,7 +296,7 @@ def _eval_frame(t: Tables) -> tuple[DataFrame, DataFrame]:
 def _prf(tp, fp, fn):
     precision = F.when((tp + fp) > 0, tp / (tp + fp))
     recall = F.when((tp + fn) > 0, tp / (tp + fn))
-    f1 = F.when((precision + recall) > 0, 2 * precision * recall / (precision + recall))
+    f1 = F.when(tp > 0, 2 * tp / (2 * tp + fp + fn))
     return precision, recall, f1
 
 

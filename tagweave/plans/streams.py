@@ -19,9 +19,13 @@ from tagweave.sources.tables import read_table
 from tagweave.streaming import jobs as J
 
 
+def _table_files(data_dir: str, name: str) -> str:
+    """A pattern for a table that is one file or a folder of files; streams refuse the plain path of one file."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    schema = read_table(spark, data_dir, name).schema
-    return J.read_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    return J.read_stream(spark, _table_files(data_dir, name), read_table(spark, data_dir, name).schema)
 
 
 def annotate_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +64,11 @@ def span_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_with_restart(spark: SparkSession, data_dir: str, table: str | None = None,
-                          checkpoint: str | None = None) -> DataFrame:
+                          checkpoint: str | None = None, files_per_batch: int = 100) -> DataFrame:
     """All posts annotated into a written table; a stopped run resumes where it stopped.
 
-    Pass the same ``table`` and ``checkpoint`` again to resume a stopped run.
+    Pass the same ``table`` and ``checkpoint`` again to resume a stopped run: it
+    skips the batches of ``files_per_batch`` input files that were committed.
     """
     base = scratch_path(spark, "restart")
     table = table or base + "/table"
@@ -71,8 +76,8 @@ def annotate_with_restart(spark: SparkSession, data_dir: str, table: str | None
     schema = read_table(spark, data_dir, "posts").schema
     ext = pattern_extractor(spark, data_dir)
     ext.check(spark, PATTERN_LABELS, DEFAULT_THRESHOLD)
-    return J.annotate_to_table(spark, data_dir, schema, ext, PATTERN_LABELS, DEFAULT_THRESHOLD, table,
-                               checkpoint, file_glob="posts.parquet")
+    return J.annotate_to_table(spark, _table_files(data_dir, "posts"), schema, ext, PATTERN_LABELS, DEFAULT_THRESHOLD,
+                               table, checkpoint, max_files_per_trigger=files_per_batch)
 
 
 def annotate_incremental_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagweave.operators import reshape
 from tagweave.operators import spans as S
-from tagweave.operators.annotate import extract_entities, spread
+from tagweave.operators.annotate import extract_entities
 from tagweave.operators.labels import label_column_name, normalize_labels
 
 DAY_MICROS = 24 * 3600 * 1_000_000
@@ -80,7 +80,7 @@ def annotate_stream_once(stream: DataFrame, extractor, labels, threshold: float,
     labels = normalize_labels(labels)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        ann = extract_entities(spread(batch), "text", extractor, labels, threshold)
+        ann = extract_entities(batch, "text", extractor, labels, threshold)
         _write_batch(reshape.to_wide(ann, "entities", labels), sink, batch_id)
 
     versions = stream.select("post_id", "ingested_at", "source_file", "text").dropDuplicates(VERSION)
@@ -111,7 +111,7 @@ def window_counts_stream(stream: DataFrame, extractor, labels, threshold: float,
         rows = (batch.where(F.col("posted_at").isNotNull()
                             & ((F.unix_micros("ingested_at") - F.unix_micros("posted_at")) <= max_delay_micros))
                 .dropDuplicates(VERSION))
-        ann = extract_entities(spread(rows), "text", extractor, labels, threshold)
+        ann = extract_entities(rows, "text", extractor, labels, threshold)
         per_row = (ann.select("post_id", "ingested_at", F.window("posted_at", window).start.alias("window_start"),
                               F.explode("entities").alias("e"))
                    .groupBy("window_start", F.col("e.label").alias("label"), "post_id", "ingested_at")

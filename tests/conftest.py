@@ -1,25 +1,16 @@
-import os
 import tempfile
 
 import pytest
+from sample_tables import sf_dir
 
 from tagweave.session import build_session, ship_package
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="tagweave-tests", shuffle_partitions=4)
+    scratch = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tagweave-test-ckpt-")}
+    session = build_session("local[4]", app_name="tagweave-tests", shuffle_partitions=4, extra=scratch)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tagweave-test-ckpt-"))
     ship_package(session)
     yield session
     session.stop()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bruteforce import lexicon_entities, pattern_entities
-from conftest import data_root
+from sample_tables import data_root
 from tagweave.operators.annotate import annotate, extract_entities
 from tagweave.operators.extractors import LexiconExtractor, PatternExtractor
 from tagweave.operators.labels import LabelError, normalize_labels

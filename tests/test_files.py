@@ -180,7 +180,7 @@ def test_annotate_files_on_storage(spark, scratch):
 
 
 def test_unreadable_workbooks_are_reported(spark):
-    from conftest import data_root
+    from sample_tables import data_root
 
     d = os.path.join(data_root(), "sf0.1")
     bad = {r.upload_id for r in FJ.unreadable_workbooks(spark, d).collect()}

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from sample_tables import data_root
 from oracle import assert_same
 from tagweave.plans import annotation, files, rows, runs, streams, texts, validation
 

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from bruteforce import lexicon_entities, pattern_entities
-from conftest import data_root
+from sample_tables import data_root
 from tagweave.plans import annotation as A
 from tagweave.plans import texts as TX
 from tagweave.plans import validation as V

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from sample_tables import data_root
 from tagweave.operators import spans as S
 from tagweave.operators.annotate import annotate
 from tagweave.plans import streams as ST
