@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from tagweave.llm.rows import ROW, row_key, staged
+from tagweave.llm.wordscan import slices
 from tagweave.session import ship_package
 
 #: Payloads below this many bytes are always stored in full.
@@ -30,16 +32,17 @@ SMALL_PAYLOAD = 100
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def warc_record(page_id: object, url: str | None, payload: bytes, refers_to: object, date: str) -> bytes:
-    """One record with fresh headers and digests; a revisit (refers_to is set) leaves out the payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+def warc_record(page_id: object, url: str | None, payload: bytes | None, payload_digest: str, payload_bytes: int,
+                refers_to: object, date: str) -> bytes:
+    """One compressed record with fresh headers and digests; a revisit (refers_to is set) leaves out the payload."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url, safe=":/?#[]@!$&'()*+,;=%~") if url else None,
-        "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
+        "WARC-Payload-Digest": f"sha256:{payload_digest}",
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
         "WARC-Refers-To": f"<urn:page:{refers_to}>" if refers_to is not None else None,
         "WARC-Profile": _PROFILE if refers_to is not None else None,
@@ -47,16 +50,21 @@ def warc_record(page_id: object, url: str | None, payload: bytes, refers_to: obj
         "Content-Length": len(block),
     }
     lines = "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None)
-    return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
+    return gzip.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of every record of a file of gzip members."""
-    while archive:
-        member = zlib.decompressobj(wbits=31)
-        record = member.decompress(archive)
-        archive = member.unused_data
-        head, _, rest = record.partition(b"\r\n\r\n")
+    at = 0
+    while at < len(archive):
+        member, parts = zlib.decompressobj(wbits=31), []
+        while not member.eof:
+            chunk = archive[at: at + (1 << 16)]
+            if not chunk:
+                raise ValueError("the archive ends inside a record")
+            parts.append(member.decompress(chunk))
+            at += len(chunk) - len(member.unused_data)
+        head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         yield headers, rest[: int(headers["Content-Length"])]
 
@@ -64,7 +72,7 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def _ranked(pages: DataFrame) -> DataFrame:
     """(_row, refers_to, rank) of every page; rank counts pages in the order of their ids."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    narrow = pages.select(ROW, "page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("n"))
+    narrow = pages.select(ROW, "page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("n")).dropDuplicates([ROW])
     first = (narrow.where(F.col("n") >= SMALL_PAYLOAD).groupBy("digest")
              .agg(F.min("page_id").alias("response")))
     marked = narrow.join(first, "digest", "left").select(
@@ -93,7 +101,18 @@ def write_warc(pages: DataFrame, folder: str, shard_records: int = 20_000, file_
     """
     spark = pages.sparkSession
     ship_package(spark)
-    pages = pages.select("page_id", "url", "html", row_key("page_id", "html").alias(ROW)).dropDuplicates([ROW])
+    pages = pages.select("page_id", "url", "html", row_key("page_id", "html").alias(ROW))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every page as a response record, so that only compressed payloads are sorted."""
+        for part in slices(batches, "html"):
+            payloads = [(html.as_py() or "").encode() for html in part["html"]]
+            digests = [hashlib.sha256(p).hexdigest() for p in payloads]
+            members = [warc_record(page_id.as_py(), url.as_py(), p, d, len(p), None, date) for page_id, url, p, d
+                       in zip(part["page_id"], part["url"], payloads, digests, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part["page_id"], part["url"], part[ROW], pa.array(digests), pa.array([len(p) for p in payloads], pa.int64()),
+                 pa.array(members, pa.binary())], names)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
@@ -110,7 +129,7 @@ def write_warc(pages: DataFrame, folder: str, shard_records: int = 20_000, file_
                     [{"file": name, "records": records, "bytes": size, "sha256": digest.hexdigest()}])
 
         for batch in batches:
-            for page_id, url, html, refers_to, of_shard in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+            for page_id, url, payload_digest, n, member, refers_to, of_shard in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
                 if of_shard != shard or size >= file_bytes:
                     yield from close()
                     number = number + 1 if of_shard == shard else 0
@@ -119,7 +138,8 @@ def write_warc(pages: DataFrame, folder: str, shard_records: int = 20_000, file_
                     name = f"pages-{shard:06d}-{number:04d}.warc.gz"
                     temporary = f"{path}/_temporary/{name}.{uuid.uuid4().hex}"
                     out, digest, records, size = store.open_output_stream(temporary, compression=None), hashlib.sha256(), 0, 0
-                member = gzip.compress(warc_record(page_id, url, (html or "").encode(), refers_to, date), 6, mtime=0)
+                if refers_to is not None:
+                    member = warc_record(page_id, url, None, payload_digest, n, refers_to, date)
                 out.write(member)
                 digest.update(member)
                 records, size = records + 1, size + len(member)
@@ -127,9 +147,12 @@ def write_warc(pages: DataFrame, folder: str, shard_records: int = 20_000, file_
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{path}/_temporary", recursive=True)
-    placed = pages.join(_ranked(pages), ROW).withColumn("shard", F.floor(F.col("rank") / shard_records))
+    names = ["page_id", "url", ROW, "digest", "n", "member"]
+    fields = [StructField("digest", StringType()), StructField("n", LongType()), StructField("member", BinaryType())]
+    compressed = pages.mapInArrow(compress, StructType([*(pages.schema[c] for c in names[:3]), *fields]))
+    placed = compressed.dropDuplicates([ROW]).join(_ranked(pages), ROW).withColumn("shard", F.floor(F.col("rank") / shard_records))
     written = (placed.repartition("shard").sortWithinPartitions("shard", "rank")
-               .select("page_id", "url", "html", "refers_to", "shard")
+               .select("page_id", "url", "digest", "n", "member", "refers_to", "shard")
                .mapInArrow(write, "file string, records long, bytes long, sha256 string"))
     written.write.json(f"{folder}/manifest")
     return spark.read.schema(written.schema).json(f"{folder}/manifest")
