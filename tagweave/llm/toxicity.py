@@ -85,7 +85,7 @@ def passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return begins[rows] + (np.arange(len(rows)) - words.first[rows]) // PASSAGE, begins
 
 
-def train(texts: pa.Array, labels: np.ndarray, size: int = 8, steps: int = 20, rate: float = 0.05,
+def train(texts: pa.Array, labels: np.ndarray, size: int = 4, steps: int = 20, rate: float = 0.05,
           decay: float = 1e-5, seed: int = 7) -> ToxicityModel:
     """Fit vectors and softmax together by Adam on all texts at once.
 
@@ -153,7 +153,7 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, steps: int = 20, r
 
 
 def fit_toxicity(docs: DataFrame, label_col: str = "label", text_col: str = "text", id_col: str = "doc_id",
-                 rows_per_label: int = 1200) -> ToxicityModel:
+                 rows_per_label: int = 700) -> ToxicityModel:
     """Train on a repeatable random sample of at most ``rows_per_label`` labelled rows of each label.
 
     Without examples of both labels, every text scores 0.
