@@ -84,6 +84,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit_toxicity(docs.join(labels, "doc_id").where(~held_out))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

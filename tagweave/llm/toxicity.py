@@ -152,18 +152,17 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 4, steps: int = 20, r
     return ToxicityModel(table, float(weights[2][1] - weights[2][0]))
 
 
-def fit_toxicity(docs: DataFrame, label_col: str = "label", text_col: str = "text", id_col: str = "doc_id",
-                 rows_per_label: int = 700) -> ToxicityModel:
-    """Train on a repeatable random sample of at most ``rows_per_label`` labelled rows of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "label", rows_per_label: int = 700) -> ToxicityModel:
+    """Train on a repeatable random sample of at most ``rows_per_label`` rows of each label (0 and 1).
 
+    The sample is drawn from the ids in ``labels`` and then fetches its texts, so no other text moves.
     Without examples of both labels, every text scores 0.
     """
-    sample = None
-    for label in (0, 1):
-        part = docs.where(F.col(label_col) == label).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"),
-                                                            F.xxhash64(id_col, text_col).alias("key"))
-        part = part.orderBy("key").limit(rows_per_label)
-        sample = part if sample is None else sample.union(part)
+    key = F.xxhash64(id_col).alias("key")
+    drawn = [labels.where(F.col(label_col) == label).select(id_col, F.lit(label).alias("label"), key)
+             .orderBy("key").limit(rows_per_label) for label in (0, 1)]
+    sample = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), id_col)
     table = sample.toArrow().sort_by("key").combine_chunks()
     labels = table["label"].to_numpy().astype(np.int64)
     if len(set(labels.tolist())) < 2:

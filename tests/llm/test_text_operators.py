@@ -139,7 +139,8 @@ def test_toxicity_on_held_out_misspellings(spark):
         return " ".join(words)
 
     rows = [(i, text(["zgorbax", "zgorbaxer"] if i % 4 == 0 else []), int(i % 4 == 0)) for i in range(400)]
-    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = fit_toxicity(labelled, labelled.select("doc_id", "label"))
     tests = [(i, text(["zgorbaxx", "zgorbaxy"] if i % 2 else [])) for i in range(40)] + [(40, None), (42, "")]
     scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()}
     assert all((scores[i] >= 0.7) == bool(i % 2) for i in scores)
