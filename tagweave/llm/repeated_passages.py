@@ -11,7 +11,7 @@ windows as nodes that deep, but they fit into no task.  So:
 2. The suffixes that start a window with a repeated key are grouped by key, many
    keys to a group of bounded size.  A key with too many suffixes is lengthened
    to the whole window; counting then replaces the tree.
-3. In each group the suffixes are sorted by their first 1, 2, 4, ... words up to
+3. In each group the suffixes are sorted by their first 2, 4, 8, ... words up to
    the window length.  Suffixes that are still together then lie below one
    node of that depth: their windows repeat.
 """
@@ -121,11 +121,12 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
 def repeated_suffixes(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     """Which windows of the texts (words as 4-byte numbers) occur at least twice: text and start word.
 
-    Sorts all suffixes by their first 1, 2, 4, ... words, each time from the order before.
+    Sorts all suffixes by their first 2, 4, 8, ... words, each time from the order before.
     """
     sizes = np.array([len(t) // 4 for t in texts])
-    rank = np.unique(np.frombuffer(b"".join(texts), np.uint32), return_inverse=True)[1].astype(np.int64)
-    depth = 1
+    codes = np.frombuffer(b"".join(texts), np.uint32).astype(np.uint64)
+    rank = np.unique(codes[:-1] << np.uint64(32) | codes[1:], return_inverse=True)[1].astype(np.int64)
+    depth = 2
     while depth < window:
         step = min(depth, window - depth)
         pairs = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
@@ -197,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     ship_package(docs.sparkSession)
     key = row_key(id_col, text_col).alias(ROW)
     texts = docs.select(key, F.coalesce(F.col(text_col), F.lit("")).alias("text")).dropDuplicates([ROW])
-    keys = _keys(docs.select(key, F.col(text_col).alias("text")), window)
+    keys = staged(_keys(docs.select(key, F.col(text_col).alias("text")), window), "passage-places")
     repeated = staged(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "passage-keys")
     places = repeated.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     marked = keys.join(repeated, "key").groupBy(ROW).agg(
