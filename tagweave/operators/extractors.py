@@ -25,12 +25,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +47,7 @@ from tagweave.operators.entities import (
     resolve_overlaps,
 )
 from tagweave.operators.labels import label_ranks, normalize_labels
+from tagweave.operators.windows import text_windows
 from tagweave.session import ship_package
 
 RESULT = T.StructType([
@@ -564,33 +565,11 @@ def _load_model(key: str, loader: Callable[[], object]):
     return model
 
 
-def word_windows(text: str, size: int, stride: int) -> list[tuple[int, int, int]]:
-    """(start, end, n_words) of overlapping word windows, in code points.
-
-    Words are maximal runs of non-white-space characters.  A text of w words
-    has 1 + ceil(max(0, w - size) / stride) windows; window k holds words
-    stride*k up to min(stride*k + size, w).
-    """
-    import re
-
-    words = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
-    w = len(words)
-    if w == 0:
-        return []
-    n = 1 + math.ceil(max(0, w - size) / stride)
-    out = []
-    for k in range(n):
-        lo = stride * k
-        hi = min(lo + size, w)
-        out.append((words[lo][0], words[hi - 1][1], hi - lo))
-    return out
-
-
 def _pieces(text: str, window: tuple[int, int] | None) -> list[tuple[int, int]]:
     """(start, end) of the parts of a text handed to the model: whole, or word windows."""
     if window is None:
         return [(0, len(text))]
-    return [(s, e) for s, e, _ in word_windows(text, *window)]
+    return [(s, e) for s, e, _ in text_windows(text, *window)]
 
 
 def _collect(found: dict, text: str, lo: int, ents, wanted: set, threshold: float) -> None:
@@ -689,6 +668,19 @@ class ModelExtractor:
         self.batch_chars = batch_chars
         self.max_chars = max_chars
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, load: Callable[[str], object], **options) -> ModelExtractor:
+        """A model whose files lie in ``folder``, such as one fine-tuned earlier.
+
+        Spark copies the folder to every worker, where ``load(path)`` makes the
+        model from its local copy; ``load`` also chooses the device.  On a
+        cluster the folder is on shared storage.  Two folders of one session
+        need different names.
+        """
+        spark.sparkContext.addFile(folder, recursive=True)
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        return cls(lambda: load(SparkFiles.get(name)), **options)
+
     def _udf(self, labels: list[str], threshold: float):
         loader, window, max_chars = self.loader, self.window, self.max_chars
         # Loaders can share a name and differ in what they close over.
@@ -740,5 +732,4 @@ __all__ = [
     "check_extractor",
     "find_terms",
     "rule_matches",
-    "word_windows",
 ]

@@ -6,7 +6,7 @@ jobs below project, explode and aggregate the parsed struct in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,9 +14,9 @@ from tagweave.operators import reshape
 from tagweave.operators.annotate import extract_entities, spread
 from tagweave.operators.labels import label_column_name
 from tagweave.plans.annotation import FILE_LABELS, PATTERN_LABELS, DEFAULT_THRESHOLD, pattern_extractor
-from tagweave.session import scratch_path
+from tagweave.session import scratch_path, staged
 from tagweave.sinks.csv import read_csv, write_csv
-from tagweave.sinks.folders import output_folder, write_per_file
+from tagweave.sinks.folders import make_output_folders, output_folder, write_per_file
 from tagweave.sinks.xlsx import read_xlsx_folder, truncate_texts, write_xlsx
 from tagweave.sources import uploads as U
 from tagweave.sources.tables import read_table
@@ -30,9 +30,7 @@ def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    up = uploads(spark, data_dir)
-    return U.parse_uploads(up).join(up.select("upload_id", F.octet_length("content").alias("n_bytes")),
-                                    "upload_id")
+    return U.parse_uploads(uploads(spark, data_dir))
 
 
 def _csv_only(df: DataFrame) -> DataFrame:
@@ -132,14 +130,18 @@ def read_upload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.element_at("header", (F.col("_i") + 1).cast("int")).alias("column_name"), "value")
 
 
+def _failure() -> Column:
+    """Why a parsed upload cannot be annotated; null if it can."""
+    header = F.coalesce(F.col("parsed.header"), F.array().cast("array<string>"))
+    return (F.when(F.col("parsed.format").isNull(), F.lit("unsupported extension"))
+            .when(F.col("n_bytes") == 0, F.lit("empty file"))
+            .when(F.col("parsed.reason") == "unreadable workbook", F.lit("unreadable workbook"))
+            .when(~F.array_contains(header, "text"), F.lit("no text column")))
+
+
 def upload_status(parsed: DataFrame) -> DataFrame:
     """Per upload: ok or failed, the first reason, and the data row count when ok."""
-    fmt = F.col("parsed.format")
-    header = F.coalesce(F.col("parsed.header"), F.array().cast("array<string>"))
-    reason = (F.when(fmt.isNull(), F.lit("unsupported extension"))
-              .when(F.col("n_bytes") == 0, F.lit("empty file"))
-              .when(F.col("parsed.reason") == "unreadable workbook", F.lit("unreadable workbook"))
-              .when(~F.array_contains(header, "text"), F.lit("no text column")))
+    reason = _failure()
     return parsed.select(
         "upload_id", "file_name", F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
         reason.alias("reason"),
@@ -153,8 +155,7 @@ def upload_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotate_uploads(parsed: DataFrame, extractor, labels: list[str], threshold: float) -> DataFrame:
     """Data rows of readable uploads with a 'text' column, annotated, one column per label."""
-    ok = upload_status(parsed).where(F.col("status") == "ok").select("upload_id")
-    recs = U.records_long(parsed.join(ok, "upload_id", "left_semi"))
+    recs = U.records_long(parsed.where(_failure().isNull()))
     rows = recs.select("upload_id", "file_name", "row_index", U.column_value("text").alias("text"))
     ann = extract_entities(rows, "text", extractor, labels, threshold)
     return reshape.to_wide(ann, "entities", labels)
@@ -166,15 +167,18 @@ def annotate_files(files: DataFrame, extractor, labels: list[str], threshold: fl
     ``files`` holds (upload_id, file_name, content) rows: the uploads table,
     or files on storage from :func:`tagweave.sources.files.read_file_set`.
     Each file's annotated rows go to ``<stem>_entities_output`` below
-    ``output_dir`` as CSV, and a status row per file (ok, or failed with its
-    reason) to ``output_dir/_status``; a failed file never stops the others.
-    Returns the annotated rows.
+    ``output_dir`` as CSV (an empty folder for a file without rows), and a
+    status row per file (ok, or failed with its reason) to
+    ``output_dir/_status``; a failed file never stops the others.  Files are
+    parsed once and texts annotated once; both tables are staged.  Returns the
+    annotated rows.
     """
-    parsed = U.parse_uploads(files).join(files.select("upload_id", F.octet_length("content").alias("n_bytes")),
-                                         "upload_id")
-    out = annotate_uploads(parsed, extractor, labels, threshold)
+    parsed = staged(U.parse_uploads(files), "parsed-files")
+    out = staged(annotate_uploads(parsed, extractor, labels, threshold), "annotated-files")
     write_per_file(out, "file_name", output_dir)
-    upload_status(parsed).write.mode("overwrite").parquet(output_dir.rstrip("/") + "/_status")
+    status = upload_status(parsed)
+    make_output_folders(status.where("status = 'ok' and n_rows = 0"), "file_name", output_dir)
+    status.write.mode("overwrite").parquet(output_dir.rstrip("/") + "/_status")
     return out
 
 
@@ -233,7 +237,7 @@ def annotate_csv_folder(spark: SparkSession, data_dir: str, input_dir: str, outp
     Files are laid out one folder per source file (``source_file=<name>``), so
     the source file comes from partition discovery.  With ``output_dir``,
     each file's annotated rows are written as CSV and as XLSX into
-    ``<stem>_entities_output``.
+    ``<stem>_entities_output``, both from one staged table.
     """
     labels = labels or FILE_LABELS
     schema = "post_id bigint, ingested_at timestamp, text string"
@@ -242,6 +246,7 @@ def annotate_csv_folder(spark: SparkSession, data_dir: str, input_dir: str, outp
     out = reshape.to_wide(ann, "entities", labels).select(
         "source_file", "post_id", "ingested_at", "text", *[label_column_name(l) for l in labels])
     if output_dir:
+        out = staged(out, "annotated-rows")
         write_per_file(out, "source_file", output_dir + "/csv")
         write_xlsx(out.withColumn("_folder", output_folder(F.col("source_file"))).drop("source_file"),
                    output_dir + "/xlsx", folder_column="_folder")

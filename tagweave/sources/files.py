@@ -16,12 +16,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagweave.sinks.csv import READ_OPTIONS
+from tagweave.sources.uploads import DELIMITERS
 
 CSV_POLICIES = ("strict", "lenient", "strings", "skip_bad")
 
@@ -53,9 +55,33 @@ def read_csv_file(spark: SparkSession, path: str, policy: str = "lenient", schem
     if schema is None:
         raise ValueError("skip_bad needs the schema of the header's columns")
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    wide = T.StructType(list(st.fields) + [T.StructField("_surplus", T.StringType())])
-    rows = reader.schema(wide).csv(path)
-    return rows.where(F.col("_surplus").isNull()).drop("_surplus")
+    # One column too many: records without it are the ones that misfit, and are kept as _record.
+    wide = T.StructType([*st.fields, T.StructField("_surplus", T.StringType()), T.StructField("_record", T.StringType())])
+    rows = reader.option("columnNameOfCorruptRecord", "_record").schema(wide).csv(path)
+    separators = F.regexp_count(F.regexp_replace("_record", '"[^"]*"', ""), F.lit(re.escape(sep)))
+    return rows.where(F.col("_surplus").isNull() & (separators < len(st.fields))).drop("_surplus", "_record")
+
+
+def detect_csv(spark: SparkSession, path: str) -> dict[str, str]:
+    """Encoding and delimiter of CSV files, as options of :func:`read_csv_file`.
+
+    The encoding is UTF-8 if every line is valid, else Latin-1.  The delimiter
+    is the first of comma, semicolon, pipe and tab in the header; else space
+    if all records then have as many fields as the header; else comma.
+    """
+    lines = spark.read.text(path)
+    encoding = "UTF-8" if lines.where(~F.is_valid_utf8("value")).isEmpty() else "ISO-8859-1"
+    records = spark.read.options(**{**READ_OPTIONS, "header": "false", "encoding": encoding})
+    for sep in DELIMITERS:
+        if len(records.option("sep", sep).csv(path).columns) > 1:
+            return {"sep": sep, "encoding": encoding}
+    fields = records.option("sep", " ").csv(path).columns
+    if len(fields) > 1:
+        schema = ", ".join(f"{c} string" for c in [*fields, "_record"])
+        misfits = records.option("columnNameOfCorruptRecord", "_record").schema(schema).csv(path)
+        if misfits.where(F.col("_record").isNotNull()).first() is None:
+            return {"sep": " ", "encoding": encoding}
+    return {"sep": ",", "encoding": encoding}
 
 
 def read_file_set(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
@@ -109,11 +135,16 @@ def read_xlsx_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, path: str, **csv_options) -> DataFrame:
-    """One table from a path, by its extension."""
+    """One table from a path, by its extension.
+
+    The encoding and delimiter of CSV files are detected where not given.
+    """
     ext = extension(path)
     if ext == "parquet":
         return spark.read.parquet(path)
     if ext == "csv":
+        if not {"sep", "encoding"} <= csv_options.keys():
+            csv_options = {**detect_csv(spark, path), **csv_options}
         return read_csv_file(spark, path, **csv_options)
     if ext == "xlsx":
         return read_xlsx_file(spark, path)

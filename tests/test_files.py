@@ -77,8 +77,7 @@ def test_upload_jobs_on_made_up_files(spark):
         (8, "h.csv", b"id,body\n1,a\n"),
     ]
     up = spark.createDataFrame(files, "upload_id long, file_name string, content binary")
-    parsed = U.parse_uploads(up).join(up.select("upload_id", F.octet_length("content").alias("n_bytes")),
-                                      "upload_id")
+    parsed = U.parse_uploads(up)
     status = {r.upload_id: (r.status, r.reason, r.n_rows) for r in FJ.upload_status(parsed).collect()}
     assert status[1] == ("ok", None, 2)
     assert status[2] == ("ok", None, 1)
@@ -133,15 +132,15 @@ def test_files_on_storage(spark, scratch):
     os.makedirs(scratch + "/in")
     # Made-up files covering ragged rows, quoting and an unreadable name.
     with open(scratch + "/in/a.CSV", "wb") as f:
-        f.write(b'id,text\n1,"x, ""y""\nz"\n2,b,extra\n3\n')
+        f.write(b'id,text\n1,"x, ""y""\nz"\n2,b,extra\n3\n4,d,\n5,"e,",,\n6,"f,,"\n')
     with open(scratch + "/in/b.txt", "wb") as f:
         f.write(b"id,text\n1,a\n")
     with open(scratch + "/in/c.xlsx", "wb") as f:
         f.write(workbook_bytes(["id", "text"], [(1, "=1+1"), (2, None)]))
     lenient = read_csv_file(spark, scratch + "/in/a.CSV", schema="id int, text string").collect()
-    assert [tuple(r) for r in lenient] == [(1, 'x, "y"\nz'), (2, "b"), (3, None)]
+    assert [tuple(r) for r in lenient] == [(1, 'x, "y"\nz'), (2, "b"), (3, None), (4, "d"), (5, "e,"), (6, "f,,")]
     skipped = read_csv_file(spark, scratch + "/in/a.CSV", policy="skip_bad", schema="id int, text string").collect()
-    assert [r.id for r in skipped] == [1, 3]
+    assert [r.id for r in skipped] == [1, 3, 6]
     strings = read_csv_file(spark, scratch + "/in/a.CSV", policy="strings").collect()
     assert strings[0].id == "1"
     with pytest.raises(Exception):
@@ -150,10 +149,9 @@ def test_files_on_storage(spark, scratch):
     with pytest.raises(UnsupportedFileError):
         read_path(spark, scratch + "/in/b.txt")
     files = read_file_set(spark, scratch + "/in")
-    parsed = U.parse_uploads(files).join(files.select("upload_id", F.octet_length("content").alias("n_bytes")),
-                                         "upload_id")
+    parsed = U.parse_uploads(files)
     status = {r.file_name: (r.status, r.reason, r.n_rows) for r in FJ.upload_status(parsed).collect()}
-    assert status == {"a.CSV": ("ok", None, 3), "b.txt": ("failed", "unsupported extension", None),
+    assert status == {"a.CSV": ("ok", None, 6), "b.txt": ("failed", "unsupported extension", None),
                       "c.xlsx": ("ok", None, 2)}
 
 
@@ -169,14 +167,39 @@ def test_annotate_files_on_storage(spark, scratch):
         f.write(b"id,body\n1,a@b.co\n")
     with open(scratch + "/in/three.csv", "wb") as f:
         f.write(b"")
+    with open(scratch + "/in/four.csv", "wb") as f:
+        f.write(b"id,text\n")
     ext = PatternExtractor([(1, "email", r"[a-z]+@[a-z]+\.[a-z]+", 0.9)])
     out = FJ.annotate_files(read_file_set(spark, scratch + "/in"), ext, ["email"], 0.3, scratch + "/out")
     rows = sorted((r.file_name, r.row_index, r.text, r.email) for r in out.collect())
     assert rows == [("one.csv", 1, "mail a@b.co now", "a@b.co"), ("one.csv", 2, None, "")]
     status = {r.file_name: (r.status, r.reason) for r in spark.read.parquet(scratch + "/out/_status").collect()}
     assert status == {"one.csv": ("ok", None), "two.csv": ("failed", "no text column"),
-                      "three.csv": ("failed", "empty file")}
-    assert os.path.isdir(scratch + "/out/one_entities_output")
+                      "three.csv": ("failed", "empty file"), "four.csv": ("ok", None)}
+    assert sorted(d for d in os.listdir(scratch + "/out") if d.endswith("_output")) == [
+        "four_entities_output", "one_entities_output"]
+
+
+def test_encoding_and_delimiter_of_a_path(spark, scratch):
+    from tagweave.sources.files import read_path
+
+    # Made-up tables in several encodings and with several delimiters.
+    for i, (content, rows) in enumerate([
+        ("id;text\n1;café, x\n".encode("latin-1"), [("1", "café, x")]),
+        ("id|text\n1|café\n".encode(), [("1", "café")]),
+        (b"id text\n1 a\n2 b\n", [("1", "a"), ("2", "b")]),
+        (b"text\nhello big world\n", [("hello big world",)]),
+        (b"some text\nhello big world\n", [("hello big world",)]),
+    ]):
+        path = f"{scratch}/{i}.csv"
+        with open(path, "wb") as f:
+            f.write(content)
+        assert [tuple(r) for r in read_path(spark, path, policy="strings").collect()] == rows
+
+
+def test_uploads_are_parsed_once(spark, tiny_dir):
+    plan = FJ.read_upload_tables(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_parse_udf(") == 1 and "Join" not in plan
 
 
 def test_unreadable_workbooks_are_reported(spark):

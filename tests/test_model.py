@@ -6,7 +6,8 @@ import sys
 from pyspark import cloudpickle
 
 from tagweave.operators.annotate import annotate
-from tagweave.operators.extractors import ModelExtractor, run_model_batch, word_windows
+from tagweave.operators.extractors import ModelExtractor, run_model_batch
+from tagweave.operators.windows import text_windows
 
 # The fake model travels to the Python workers by value, as this module is not installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,8 +51,8 @@ def test_windows_shift_offsets():
     words = " ".join(f"w{i}" for i in range(10)) + " Pete"
     ents, errs = run_model_batch(FakeModel(True), [words], ["name"], 0.5, (4, 3), batch_size=8, batch_chars=10)
     assert [(e["start"], e["end"], e["text"]) for e in ents[0]] == [(len(words) - 4, len(words), "Pete")]
-    assert word_windows("a  b c", 2, 1) == [(0, 4, 2), (3, 6, 2)]
-    assert word_windows("   ", 2, 1) == []
+    assert text_windows("a  b c", 2, 1) == [(0, 4, 2), (3, 6, 2)]
+    assert text_windows("   ", 2, 1) == []
 
 
 class FakeLoader:

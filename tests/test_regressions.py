@@ -9,6 +9,7 @@ from sample_tables import sf_dir
 
 from tagweave.operators.annotate import extract_distinct, extract_entities
 from tagweave.operators.extractors import LexiconExtractor, ModelExtractor, PatternExtractor
+from tagweave.operators.windows import word_windows
 from tagweave.plans import learning, rows, streams
 from tagweave.sources.tables import read_table
 from tagweave.sources.uploads import split_records
@@ -34,6 +35,44 @@ def test_loaders_with_one_name_keep_their_own_models(spark):
         assert [e.text for e in row.entities] == [word]
 
 
+def test_model_from_a_folder(spark, tmp_path):
+    folder = tmp_path / "word-model"
+    folder.mkdir()
+    (folder / "word.txt").write_text("bbb")
+
+    def load(path):
+        class WordModel:
+            """Finds the made-up word that its file holds."""
+
+            with open(path + "/word.txt") as f:
+                word = f.read()
+
+            def predict_entities(self, text, labels, threshold):
+                at = text.find(self.word)
+                return [{"start": at, "end": at + len(self.word), "label": labels[0], "score": 0.9}]
+
+        return WordModel()
+
+    df = spark.createDataFrame([("aaa bbb",)], "text string")
+    found = extract_entities(df, "text", ModelExtractor.from_folder(spark, str(folder), load), ["x"])
+    assert [(e.start, e.text) for e in found.first().entities] == [(4, "bbb")]
+
+
+def test_samples_choose_ids_before_they_fetch_texts(spark):
+    plan = rows.sample_n(spark, sf_dir("0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    plan = rows.sample_per_source_file(spark, sf_dir("0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange hashpartitioning")
+
+
+def test_windows_of_a_very_long_text(spark):
+    df = spark.createDataFrame([(1, "ab\N{IDEOGRAPHIC SPACE}" * 400_000), (2, ""), (3, None)], "id int, text string")
+    start = time.time()
+    found = word_windows(df, "text").drop("text").orderBy("window_no").collect()
+    assert len(found) == 1250 and time.time() - start < 20
+    assert (found[1].start, found[1].end, found[1].n_words) == (960, 960 + 3 * 384 - 1, 384)
+
+
 def test_whole_error_message_of_a_failed_text(spark):
     class Failing:
         def predict_entities(self, text, labels, threshold):
