@@ -15,7 +15,7 @@ from tagweave.llm.ngram_join import drop_near_duplicates
 from tagweave.llm.packing import pack_documents
 from tagweave.llm.quality_rules import keep_good_documents
 from tagweave.llm.repeated_passages import drop_repeated_passages
-from tagweave.llm.rows import staged
+from tagweave.session import staged
 from tagweave.sources.tables import read_table
 
 

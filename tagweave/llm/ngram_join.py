@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.llm.rows import ROW, row_key, staged, without_rows
+from tagweave.llm.rows import ROW, row_key, without_rows
 from tagweave.llm.wordscan import Words, mix, scan_words, slices
 from tagweave.operators.graph import connected_components
-from tagweave.session import ship_package
+from tagweave.session import ship_package, staged
 
 #: Counters of the sketch that tells frequent n-grams; its size doesn't depend on the input.
 COUNTERS = 1 << 16

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tagweave.llm.rows import staged
-from tagweave.session import ship_package
+from tagweave.session import ship_package, staged
 
 #: Permitted sequence lengths in tokens.
 LENGTHS = (1024, 2048, 4096, 8192)

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tagweave.llm.rows import ROW, row_key, staged
+from tagweave.llm.rows import ROW, row_key
 from tagweave.llm.wordscan import Words, scan_words, slices
-from tagweave.session import ship_package
+from tagweave.session import ship_package, staged
 
 #: Words of the n-gram that a window names as its key.
 KEY_WORDS = 8

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagweave.session import scratch_path
-
 #: Regex class of the characters that separate words: space and tab to carriage return.
 SPACE_CLASS = r"[ \t-\r]"
 
@@ -23,10 +21,3 @@ def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str
     columns = docs.columns
     left = docs.withColumn(ROW, row_key(id_col, text_col)).join(dropped.select(ROW), ROW, "left_anti")
     return left.dropDuplicates([ROW]).select(*columns)
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back, so that later steps don't repeat its work."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tagweave.session import staged
 
-from tagweave.llm.rows import staged
 
 #: An argument that is exactly ``$`` and a call's id stands for the result of that call.
 REFERENCE = r'"\$([^"\\]+)"'

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from tagweave.llm.rows import ROW, row_key, staged
+from tagweave.llm.rows import ROW, row_key
 from tagweave.llm.wordscan import slices
-from tagweave.session import ship_package
+from tagweave.session import ship_package, staged
 
 #: Payloads below this many bytes are always stored in full.
 SMALL_PAYLOAD = 100
