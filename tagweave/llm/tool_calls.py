@@ -75,7 +75,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
       Null where no order exists.
     * errors: arguments that are unknown, missing or of a wrong type; "invalid JSON" unless the
       arguments are a JSON object; "unknown tool" for a name that tools lacks.
-    * canonical: call and result as JSON with sorted keys and no spaces; null for orphans.
+    * canonical: call and result as JSON with sorted keys and no spaces; null for orphans.  Arguments
+      that are not JSON stand there as a string.
 
     A repeated (conv_id, turn, call_id) counts once, with its smallest name and arguments.  Calls and
     results with a null conv_id or call_id stay unlinked.  Other columns are ignored.
@@ -85,7 +86,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         calls.groupBy(*key).agg(F.min(F.struct("name", "arguments")).alias("call")).select(*key, "call.*")
         .withColumn("references", F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE), F.lit(1))),
         "tool-calls")
-    variants = parsed.withColumn("arguments", F.try_parse_json("arguments"))
+    variants = parsed.withColumn(
+        "arguments", F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")))
 
     answers = (
         parsed.select(*key).join(results.select("conv_id", "call_id", F.col("turn").alias("answered"), "content"),
@@ -97,7 +99,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     problems = F.when(~is_object, F.array(F.lit("invalid JSON"))).otherwise(F.coalesce("errors", F.array()))
     problems = F.when(F.col("known").isNull(), F.array(F.lit("unknown tool"))).otherwise(problems)
     canonical = F.to_json(F.struct(
-        F.when(is_object, F.col("arguments")).alias("arguments"), F.col("call_id").alias("id"), "name",
+        "arguments", F.col("call_id").alias("id"), "name",
         F.col("answer.content").alias("result")))
     linked = (
         variants.join(answers, key, "left").join(_argument_errors(variants, tools), key, "left")
