@@ -62,24 +62,26 @@ def _levels(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call and per result without a call.
+    """One row per call and per result that no call takes.
 
     calls: conv_id, turn, call_id, name, arguments (JSON text); results: conv_id,
     turn, call_id, content; tools: name, parameter, type (of JSON schema), required.
 
     Returns conv_id, call_id, turn, name, status, level, errors and canonical.
 
-    * status: linked, unanswered, or orphan for a result without its call.  A call takes the first
-      result with its id at its own turn or later.
+    * status: linked or unanswered for a call, which takes the first result with its id at its own turn
+      or later.  For other results: orphan if no call has the id, repeated if such a call took another
+      result, early if all calls with the id come later.
     * level: the calls of a conversation can run in the order of level, turn and id; see ``_levels``.
       Null where no order exists.
     * errors: arguments that are unknown, missing or of a wrong type; "invalid JSON" unless the
       arguments are a JSON object; "unknown tool" for a name that tools lacks.
-    * canonical: call and result as JSON with sorted keys and no spaces; null for orphans.  Arguments
-      that are not JSON stand there as a string.
+    * canonical: call and result as JSON with sorted keys and no spaces; null for results without a link.
+      Arguments that are not JSON stand there as a string.
 
     A repeated (conv_id, turn, call_id) counts once, with its smallest name and arguments.  Calls and
-    results with a null conv_id or call_id stay unlinked.  Other columns are ignored.
+    results with a null conv_id or call_id stay unlinked.  Copies of a linked result that are equal in all
+    columns count as that result.  Other columns are ignored.
     """
     key = ["conv_id", "call_id", "turn"]
     parsed = staged(
@@ -107,8 +109,15 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         .select(*key, "name", F.when(F.col("answer").isNull(), "unanswered").otherwise("linked").alias("status"),
                 F.col("level"), problems.alias("errors"), canonical.alias("canonical"))
     )
-    orphans = results.join(parsed.select("conv_id", "call_id").distinct(), ["conv_id", "call_id"], "left_anti").select(
-        *key, F.lit(None).cast("string").alias("name"), F.lit("orphan").alias("status"),
+    taken = answers.select("conv_id", "call_id", F.col("answer.answered").alias("turn"),
+                           F.xxhash64("answer.content").alias("content_key")).distinct()
+    called = parsed.groupBy("conv_id", "call_id").agg(F.min("turn").alias("called"), F.lit(True).alias("has_call"))
+    left = (results.select(*key, F.xxhash64("content").alias("content_key")).join(taken, [*key, "content_key"], "left_anti")
+            .join(called, ["conv_id", "call_id"], "left"))
+    unlinked = left.select(
+        *key, F.lit(None).cast("string").alias("name"),
+        F.when(F.col("has_call").isNull(), "orphan").when(F.col("turn") >= F.col("called"), "repeated")
+        .otherwise("early").alias("status"),
         F.lit(None).cast("int").alias("level"), F.array().cast("array<string>").alias("errors"),
         F.lit(None).cast("string").alias("canonical"))
-    return linked.union(orphans)
+    return linked.union(unlinked)

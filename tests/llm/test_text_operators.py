@@ -161,7 +161,11 @@ def test_tool_calls_are_linked_ordered_and_validated(spark, tools):
         (None, 1, "z", "find", '{"query": "q"}')], "conv_id long, turn long, call_id string, name string, arguments string")
     results = spark.createDataFrame([(1, 2, "a", "one"), (1, 4, "a", "two"), (1, 4, "b", None), (2, 0, "a", "early"), (3, 1, "a", "lost")],
                                     "conv_id long, turn long, call_id string, content string")
-    got = {(r.conv_id, r.call_id): r for r in link_tool_calls(calls, results, tools).collect()}
+    rows = link_tool_calls(calls, results, tools).collect()
+    assert sorted((r.conv_id, r.call_id, r.turn, r.status) for r in rows if r.status in ("repeated", "early")) == [
+        (1, "a", 4, "repeated"), (2, "a", 0, "early")]
+    got = {(r.conv_id, r.call_id): r for r in rows if r.status not in ("repeated", "early")}
+    assert len(rows) == len(got) + 2
     assert {k: r.status for k, r in got.items()} == {
         (1, "a"): "linked", (1, "b"): "linked", (1, "c"): "unanswered", (1, "d"): "unanswered", (1, "e"): "unanswered",
         (1, "f"): "unanswered", (2, "a"): "unanswered", (3, "a"): "orphan", (None, "z"): "unanswered"}
