@@ -20,7 +20,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     themselves, so two texts with colliding hashes stay apart.  Each map task
     first reduces its copies to one row, which keeps huge groups cheap; rows
     then find their group through short digests.  Of a group, the longest
-    original text stays, and of equally long ones the smallest id (null last).
+    original text stays, of equally long ones the smallest id (null last), and
+    of those the smallest row key.
 
     Null and empty texts are equal.  Rows that repeat both id and text are one
     document: they share one decision, and ``drop_exact_duplicates`` keeps one
@@ -32,16 +33,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         bare_text(text_col).alias("bare"),
         row_key(id_col, text_col).alias(ROW),
     )
-    best = F.min(F.struct((-F.col("n")).alias("n"), F.col("id").isNull().alias("unnamed"), F.col("id").alias("id")))
+    best = F.min(F.struct((-F.col("n")).alias("n"), F.col("id").isNull().alias("unnamed"), F.col("id").alias("id"), ROW))
     groups = (
         texts.groupBy(F.md5("bare").alias("digest"), "bare")
         .agg(best.alias("best"), F.count("*").alias("group_size"))
-        .select("digest", F.sha2("bare", 256).alias("text_sha256"), F.col("best.id").alias("keep_id"), "group_size")
+        .select("digest", F.sha2("bare", 256).alias("text_sha256"), F.col("best.id").alias("keep_id"),
+                F.col(f"best.{ROW}").alias("keep_row"), "group_size")
     )
     members = texts.select("id", ROW, F.md5("bare").alias("digest"), F.sha2("bare", 256).alias("text_sha256"))
     return members.join(groups, ["digest", "text_sha256"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", ROW)
+        (F.col(ROW) == F.col("keep_row")).alias("kept"), "text_sha256", ROW)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -254,13 +254,14 @@ def _links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  join: NgramJoin = NgramJoin()) -> DataFrame:
-    """For every row: id, n_shingles, component_id and its row key.
+    """For every row: id, n_shingles, component_id, kept and its row key.
 
     component_id is the smallest id reachable over links, the row's own included.
     A text with fewer words than n has one n-gram of all its words; a text
     without words, or null, has none and links with nothing.  Equal sets link.
     Upper-case A-Z counts as lower case.  Rows may repeat, and ids may be null:
     such a row joins its group, and a group without any id has the component null.
+    Of a group, the row with the smallest id (null last) is kept, and of those the one with the smallest row key.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(text_col).alias("text"), row_key(id_col, text_col).alias(ROW))
@@ -282,15 +283,16 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = (ids.join(rows.dropDuplicates([ROW]), ROW)
              .join(components, "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
-    smallest = found.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    smallest = found.where("component is not null").groupBy("component").agg(
+        F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW)).alias("best"))
     return found.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"), ROW)
+        F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce(F.col(ROW) == F.col(f"best.{ROW}"), F.lit(True)).alias("kept"), ROW)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          join: NgramJoin = NgramJoin()) -> DataFrame:
     """One document of each group, the one with the smallest id, with all its columns."""
-    groups = ngram_groups(docs, id_col, text_col, join)
-    dropped = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id")))
+    dropped = ngram_groups(docs, id_col, text_col, join).where("not kept")
     return without_rows(docs, dropped, id_col, text_col)

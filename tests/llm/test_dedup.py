@@ -127,3 +127,10 @@ def test_empty_tables_null_ids_and_repeated_rows(spark, drop):
     odd = spark.createDataFrame([(None, long, 1, ""), (1, "a b c", 1, ""), (1, "a b c", 1, ""), (2, None, None, None)], SCHEMA)
     got = drop(odd).select("doc_id").distinct().orderBy(F.col("doc_id")).collect()
     assert [r.doc_id for r in got] == [None, 1, 2]
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_one_row_of_a_group_stays_without_unique_ids(spark, drop):
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "vw"]
+    copies = [(i, text.replace(" ", space, 1), 1, "") for i, text in zip([None, 1], texts, strict=True) for space in (" ", "\t", "\n")]
+    assert sorted(r.text[0] for r in drop(spark.createDataFrame(copies, SCHEMA)).collect()) == ["v", "w"]
