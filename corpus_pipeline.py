@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagweave.llm.exact_dedup import drop_exact_duplicates
 from tagweave.llm.jobs import tokenizer_file
 from tagweave.llm.ngram_join import drop_near_duplicates
-from tagweave.llm.packing import pack_documents
+from tagweave.llm.packing import pack_tokens
 from tagweave.llm.quality_rules import keep_good_documents
 from tagweave.llm.repeated_passages import drop_repeated_passages
 from tagweave.session import staged
@@ -40,8 +40,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents in training sequences."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Place the tokens of the documents in training sequences."""
+    return pack_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -6,12 +6,15 @@ import base64
 import bisect
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from tagweave.llm.rows import ROW, row_key
+from tagweave.llm.wordscan import slices
 from tagweave.session import ship_package, staged
 
 #: Permitted sequence lengths in tokens.
@@ -24,15 +27,19 @@ GROUP_PIECES = 50_000
 TOKEN_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+def _encoding(ranks_path: str):
+    import tiktoken
+
+    with open(ranks_path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def count_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens) of every row under a byte-level BPE rank file; null counts as empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        with open(ranks_path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("ranks", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoding = _encoding(ranks_path)
         for batch in batches:
             n = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch[text_col]]
             yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(n, pa.int32())], [id_col, "n_tokens"])
@@ -122,3 +129,39 @@ def pack_documents(docs: DataFrame, ranks_path: str, lengths: Sequence[int] = LE
     """
     sizes = staged(count_tokens(docs, ranks_path, id_col, text_col), "packing-sizes")
     return pack(sizes, lengths, id_col)
+
+
+def pack_tokens(docs: DataFrame, ranks_path: str, lengths: Sequence[int] = LENGTHS, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """Pack whole texts and return the token ids of every piece in ``tokens``, after the columns of ``pack``.
+
+    The pieces of a sequence in the order of sequence_start are its contents.
+    Ids may repeat or be null: pieces find their tokens by row key.
+    """
+    longest = max(lengths)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks_path)
+        for part in slices(batches, text_col):
+            of_row, pieces, sizes, tokens = [], [], [], [np.zeros(0, np.int32)]
+            for i, text in enumerate(part[text_col]):
+                ids = np.array(encoding.encode_ordinary(text.as_py() or ""), np.int32)
+                for piece, start in enumerate(range(0, max(len(ids), 1), longest)):
+                    of_row.append(i)
+                    pieces.append(piece)
+                    sizes.append(len(ids))
+                    tokens.append(ids[start: start + longest])
+            ends = pa.array(np.cumsum([len(t) for t in tokens]), pa.int32())
+            at = pa.array(of_row, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [part[ROW].take(at), part[id_col].take(at), pa.array(pieces, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.ListArray.from_arrays(ends, np.concatenate(tokens))], schema.names)
+
+    ship_package(docs.sparkSession)
+    schema = StructType([StructField(ROW, LongType()), docs.schema[id_col], StructField("piece", LongType()),
+                         StructField("size", LongType()), StructField("tokens", ArrayType(IntegerType()))])
+    keyed = docs.select(row_key(id_col, text_col).alias(ROW), id_col, text_col)
+    cuts = staged(keyed.mapInArrow(cut, schema), "packing-tokens")
+    placed = pack(cuts.where("piece = 0").select(ROW, "size"), lengths, ROW, "size")
+    contents = cuts.select(ROW, "piece", id_col, "tokens").dropDuplicates([ROW, "piece"])
+    return placed.join(contents, [ROW, "piece"]).select(id_col, *placed.columns[1:], "tokens")
