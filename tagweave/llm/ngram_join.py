@@ -41,11 +41,18 @@ GROUP_GRAMS = 2_000_000
 
 @dataclass(frozen=True)
 class NgramJoin:
-    """n: words of an n-gram; percent: link two sets if 100 * shared >= percent * united."""
+    """n: words of an n-gram; percent: link two sets if 100 * shared >= percent * united, 80 or more.
+
+    Less similar sets may have no signature in common, so their links would be lost.
+    """
 
     n: int = 5
     percent: int = 80
 
+    def __post_init__(self):
+        if self.percent < 80:
+            raise ValueError("percent must be 80 or more")
+
     def sets(self, words: Words) -> Iterator[np.ndarray]:
         """Sorted distinct n-gram hashes of every text; a shorter text's words count as one n-gram."""
         at, grams = words.grams(self.n)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagweave.llm import ngram_join, repeated_passages
 from tagweave.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tagweave.llm.ngram_join import drop_near_duplicates, ngram_groups
+from tagweave.llm.ngram_join import NgramJoin, drop_near_duplicates, ngram_groups
 from tagweave.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -134,3 +134,9 @@ def test_one_row_of_a_group_stays_without_unique_ids(spark, drop):
     texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "vw"]
     copies = [(i, text.replace(" ", space, 1), 1, "") for i, text in zip([None, 1], texts, strict=True) for space in (" ", "\t", "\n")]
     assert sorted(r.text[0] for r in drop(spark.createDataFrame(copies, SCHEMA)).collect()) == ["v", "w"]
+
+
+def test_join_refuses_thresholds_that_signatures_miss():
+    assert NgramJoin(percent=80).percent == 80
+    with pytest.raises(ValueError, match="80 or more"):
+        NgramJoin(percent=79)
