@@ -1,8 +1,8 @@
-"""Passages that occur more than once in a corpus, found with suffix trees split by prefix, and their removal.
+"""Passages that occur more than once in a corpus, found by sorting suffixes in groups, and their removal.
 
 A window is a run of ``window`` words.  A word goes if a window over it also
-starts anywhere else.  Suffix trees over the whole corpus would find these
-windows as nodes that deep, but they fit into no task.  So:
+starts anywhere else.  Only windows of this one length matter, so no suffix
+tree is built and longer repeats are not told apart:
 
 1. Every window names one of its word 8-grams, the one with the smallest hash, as
    its key; equal windows name the same one.  Neighbouring windows mostly
@@ -10,10 +10,10 @@ windows as nodes that deep, but they fit into no task.  So:
    windows and drop out.
 2. The suffixes that start a window with a repeated key are grouped by key, many
    keys to a group of bounded size.  A key with too many suffixes is lengthened
-   to the whole window; counting then replaces the tree.
+   to the whole window; counting then replaces the sorting.
 3. In each group the suffixes are sorted by their first 2, 4, 8, ... words up to
-   the window length.  Suffixes that are still together then lie below one
-   node of that depth: their windows repeat.
+   the window length.  Suffixes that are still together then have equal
+   windows: these repeat.
 """
 
 from __future__ import annotations
