@@ -161,7 +161,9 @@ def write_warc(pages: DataFrame, folder: str, shard_records: int = 20_000, file_
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """(page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload) of all records in the manifest.
 
-    Ids are strings.  A revisit has the digest and size of the payload it refers to, but a null payload.
+    Ids are strings.  Digests and sizes are those of the payloads read; a payload that differs from its headers
+    raises an error.  A revisit has the digest and size of the payload it refers to, but a null payload, and
+    raises an error if the archive lacks that payload.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,12 +173,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 for headers, block in read_records(content.as_py()):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     response = headers["WARC-Type"] == "response"
+                    digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
+                    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
+                    if response and (hashlib.sha256(payload).hexdigest(), len(payload)) != (digest, size):
+                        raise ValueError(f"the payload of {headers['WARC-Record-ID']} differs from its headers")
                     rows.append({
                         "page_id": headers["WARC-Record-ID"][10:-1], "url": headers.get("WARC-Target-URI"),
                         "record_type": headers["WARC-Type"],
                         "refers_to": headers["WARC-Refers-To"][10:-1] if not response else None,
-                        "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha256:"),
-                        "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
+                        "payload_digest": digest, "payload_bytes": size,
                         "payload": payload if response else None})
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -189,6 +194,15 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         ("payload_digest", text), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
     manifest = spark.read.schema("file string").json(f"{folder}/manifest")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
-    return (files.withColumn("file", F.element_at(F.split("path", "/"), -1)).join(manifest, "file", "left_semi")
-            .select("content").mapInArrow(parse, "page_id string, url string, record_type string, refers_to string, "
-                                                 "payload_digest string, payload_bytes long, payload binary"))
+    records = (files.withColumn("file", F.element_at(F.split("path", "/"), -1)).join(manifest, "file", "left_semi")
+               .select("content").mapInArrow(parse, "page_id string, url string, record_type string, refers_to string, "
+                                                    "payload_digest string, payload_bytes long, payload binary"))
+    stored = records.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= SMALL_PAYLOAD)).select(
+        F.col("page_id").alias("origin"), F.col("payload_digest").alias("payload_digest"), F.col("payload_bytes").alias("stored"))
+    missing = F.raise_error(F.concat(F.lit("no such payload for the revisit of page "), "page_id"))
+    # Responses join themselves, as a null key would bring them all into one task.
+    return (records.withColumn("origin", F.coalesce("refers_to", "page_id"))
+            .join(stored, ["origin", "payload_digest"], "left")
+            .withColumn("payload_bytes", F.when(F.col("refers_to").isNull(), F.col("payload_bytes"))
+                        .when(F.col("stored") == F.col("payload_bytes"), F.col("stored")).otherwise(missing))
+            .select(*records.columns))
