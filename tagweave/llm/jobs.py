@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagweave.llm.alignment import align_tokens
 from tagweave.llm.bpe import decode_ids, encode_texts
 from tagweave.llm.exact_dedup import exact_duplicates
 from tagweave.llm.license_scan import scan_licenses
@@ -87,3 +88,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common these pairs of tokens are."""
+    return align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                        tokenizer_file("piece_bpe_32k.model"))
