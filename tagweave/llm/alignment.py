@@ -22,7 +22,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,43 +60,69 @@ class _ByteLevel:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
-        self.whole.no_truncation()
-        self.whole.no_padding()
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
+        if described.get("normalizer"):
+            raise ValueError(f"{path} normalises texts")
         values = _byte_values()
         special = {token["id"] for token in described.get("added_tokens", [])}
         vocabulary = {i: bytes(values[c] for c in token) for token, i in described["model"]["vocab"].items() if i not in special}
+        self.path = path
         self.pieces = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
         # Tokens in the order of their merges are ranks, which a faster encoder of the same rules reads.
         self.fast = tiktoken.Encoding("ranks", pat_str=TOKEN_PATTERN, special_tokens={},
                                       mergeable_ranks={token: i for i, token in vocabulary.items()})
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(self.whole.encode(" " + t, add_special_tokens=False).ids if LONGEST_SPACE.search(t)
-                         else self.fast.encode_ordinary(" " + t), np.int64) for t in texts]
+    @cached_property
+    def whole(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
+        if LONGEST_SPACE.search(text):
+            return np.array(self.whole.encode(" " + text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.fast.encode_ordinary(" " + text), np.uint32)
+
 
+class _Pieces(dict):
+    """Tokens of ``space + text`` by a sentencepiece model, which adds the space itself.
 
-class _Pieces:
-    """Tokens of ``space + text`` by a sentencepiece model, which adds the space itself."""
+    Where no piece of the vocabulary goes on after a word with a space, words with the spaces before them are
+    encoded independently of each other, so each is encoded once and remembered as the bytes of its ids.
+    """
+
+    #: Words that are remembered.
+    AT_MOST = 500_000
 
     def __init__(self, path: str):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.pieces = []
-        for i in range(self.model.get_piece_size()):
-            piece = self.model.id_to_piece(i)
-            self.pieces.append(bytes([int(piece[3:5], 16)]) if self.model.is_byte(i)
-                               else b"" if self.model.is_control(i) or self.model.is_unknown(i)
-                               else piece.replace("▁", " ").encode())
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
+        named = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.pieces = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(i)
+                       else b"" if self.model.is_control(i) or self.model.is_unknown(i)
+                       else piece.replace("▁", " ").encode() for i, piece in enumerate(named)]
+        by_word = not any(re.search("[^▁]▁", piece) for piece in named)
+        self.words = re.compile(" *[^ ]+| +" if by_word else r"(?s:.+)")
+
+    def __missing__(self, word: str) -> bytes | None:
+        """Ids of a word that begins with a space; None if the model changes the word."""
+        ids = self.model.encode(word[1:]) if len(word) > 1 else [self.model.piece_to_id("▁")]
+        found = np.array(ids, np.uint32).tobytes() if b"".join([self.pieces[i] for i in ids]) == word.encode() else None
+        if len(self) >= self.AT_MOST:
+            self.clear()
+        self[word] = found
+        return found
+
+    def encode(self, text: str) -> np.ndarray | None:
+        words = [self[word] for word in self.words.findall(" " + text)]
+        return None if None in words else np.frombuffer(b"".join(words), np.uint32)
 
 
 @cache
@@ -133,17 +159,15 @@ def _encode(docs: DataFrame, a_path: str, b_path: str, id_col: str, text_col: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(a_path, b_path)
-        sizes = [np.array([len(p) for p in e.pieces]) for e in encoders]
+        sizes, _ = _sizes(a_path, b_path)
+        kind = _id_type(sizes)
         row = TaskContext.get().partitionId() << 40
         for part in slices(batches, text_col):
-            texts = [t or "" for t in part[text_col].to_pylist()]
-            both = [e.encode(texts) for e in encoders]
             out = []
-            for i, (text, *ids) in enumerate(zip(texts, *both, strict=True)):
-                wanted = (" " + text).encode()
-                if not text or any(b"".join([e.pieces[t] for t in own.tolist()]) != wanted
-                                   for e, own in zip(encoders, ids, strict=True)):
-                    ids = [np.zeros(0, np.int64)] * 2
+            for i, text in enumerate(part[text_col].to_pylist()):
+                ids = [e.encode(text) for e in encoders] if text else [None]
+                if any(own is None for own in ids):
+                    ids = [np.zeros(0, np.uint32)] * 2
                 ends = [np.cumsum(size[own]) for size, own in zip(sizes, ids, strict=True)]
                 cuts = cut_path(*ends, piece_tokens)
                 last = max(len(cuts[0]) - 1, 1)
@@ -151,12 +175,12 @@ def _encode(docs: DataFrame, a_path: str, b_path: str, id_col: str, text_col: st
                     spans = [(int(c[k]), int(c[k + 1])) if len(c) > 1 else (0, 0) for c in cuts]
                     out.append((row + i, i, k, last, *[int(e[s - 1]) if s else 0 for e, (s, _) in zip(ends, spans, strict=True)],
                                 *[e - s for s, e in spans],
-                                *[own[s: e + 1].astype(np.uint32).tobytes() for own, (s, e) in zip(ids, spans, strict=True)]))
+                                *[own[s: e + 1].astype(kind).tobytes() for own, (s, e) in zip(ids, spans, strict=True)]))
             row += len(part)
             columns = list(zip(*out, strict=True))
             columns[1] = part[id_col].take(pa.array(columns[1]))
             yield pa.RecordBatch.from_arrays(
-                [c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, (
+                [c if isinstance(c, pa.Array) else pa.array(c, of) for c, of in zip(columns, (
                     pa.int64(), None, pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(),
                     pa.binary(), pa.binary()), strict=True)], schema.names)
 
@@ -171,8 +195,9 @@ class _Merged:
         self.ids, self.ends, self.own, self.of = [], [], [], []
         for side, size in zip(("a", "b"), sizes, strict=True):
             data = part[side].to_pylist()
-            counts = np.array([len(d) // 4 for d in data])
-            ids = np.frombuffer(b"".join(data), np.uint32).astype(np.int64)
+            kind = _id_type(sizes)
+            counts = np.array([len(d) // kind.itemsize for d in data])
+            ids = np.frombuffer(b"".join(data), kind).astype(np.int64)
             piece = np.repeat(np.arange(len(part)), counts)
             reached = np.concatenate([[0], np.cumsum(size[ids])])
             first = np.cumsum(counts) - counts
@@ -245,7 +270,7 @@ def _pair_counts(tokens: DataFrame, a_path: str, b_path: str) -> DataFrame:
             added = np.bincount(at[len(times):], minlength=len(pairs))
             added[at[: len(times)]] += times
             times = added
-            if len(pairs) > 4 * FREQUENT_PAIRS:
+            if len(pairs) > FREQUENT_PAIRS:
                 yield pa.RecordBatch.from_pydict({"pair": pairs, "row": pa.nulls(len(pairs), pa.int64()), "n": times})
                 pairs, times = pairs[:0], times[:0]
         yield pa.RecordBatch.from_pydict({"pair": pairs, "row": pa.nulls(len(pairs), pa.int64()), "n": times})
@@ -265,6 +290,11 @@ def _sizes(a_path: str, b_path: str) -> tuple[list[np.ndarray], int]:
     return sizes, len(sizes[1])
 
 
+def _id_type(sizes: list[np.ndarray]) -> np.dtype:
+    """The smallest type that holds the ids of both sides."""
+    return np.dtype(np.uint16 if max(map(len, sizes)) <= 1 << 16 else np.uint32)
+
+
 def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return slices(batches, "a")
 
