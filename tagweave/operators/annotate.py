@@ -19,7 +19,7 @@ from tagweave.functions.text import evaluate_once
 from tagweave.operators import reshape
 from tagweave.operators.entities import empty_entities
 from tagweave.operators.extractors import check_extractor
-from tagweave.operators.labels import label_column_name, normalize_labels
+from tagweave.operators.labels import distinct_labels, label_column_name, normalize_labels
 from tagweave.operators.rows import filter_text
 
 RESULT_COL = "_result"
@@ -48,7 +48,7 @@ def extract_entities(df: DataFrame, text_col: str, extractor, labels: Sequence[s
                      threshold: float = 0.4, out: str = "entities", error_col: str | None = None,
                      resolve: bool = True) -> DataFrame:
     """Adds ``out`` (array of entity structs) and optionally an error column."""
-    labels = normalize_labels(labels)
+    labels = distinct_labels(labels)
     if hasattr(extractor, "extract_frame"):
         out_df = extractor.extract_frame(df, text_col, labels, threshold, RESULT_COL, resolve=resolve)
     else:

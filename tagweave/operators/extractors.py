@@ -23,6 +23,7 @@ and are returned in order of start without overlaps.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -46,7 +47,7 @@ from tagweave.operators.entities import (
     keep_all,
     resolve_overlaps,
 )
-from tagweave.operators.labels import label_ranks, normalize_labels
+from tagweave.operators.labels import distinct_labels, label_ranks
 from tagweave.operators.windows import text_windows
 from tagweave.session import ship_package
 
@@ -556,10 +557,15 @@ class LexiconExtractor:
 
 _MODELS: dict[str, object] = {}
 
+# Models that a Python worker keeps loaded at once; jobs with several models take turns.
+MODELS_PER_WORKER = 2
+
 
 def _load_model(key: str, loader: Callable[[], object]):
     model = _MODELS.get(key)
     if model is None:
+        while len(_MODELS) >= MODELS_PER_WORKER:
+            del _MODELS[next(iter(_MODELS))]
         model = loader()
         _MODELS[key] = model
     return model
@@ -582,17 +588,22 @@ def _collect(found: dict, text: str, lo: int, ents, wanted: set, threshold: floa
         start = int(ent["start"]) + lo
         end = int(ent["end"]) + lo
         key = (start, end, label)
-        if key not in found or found[key]["score"] < score:
-            found[key] = {"start": start, "end": end, "text": text[start:end], "label": label, "score": score}
+        rank = float(ent.get("rank", score))
+        if key not in found or found[key]["rank"] < rank:
+            found[key] = {"start": start, "end": end, "text": text[start:end], "label": label, "score": score, "rank": rank}
 
 
 def _resolve_py(ents: list[dict], ranks: dict[str, int]) -> list[dict]:
-    ents = sorted(ents, key=lambda e: (-e["score"], e["start"] - e["end"], e["start"], ranks[e["label"]]))
+    """Entities of highest rank (or score) that share no character, in order of start."""
+    ents = sorted(ents, key=lambda e: (-e["rank"], e["start"] - e["end"], e["start"], ranks[e["label"]]))
+    starts: list[int] = []
     kept: list[dict] = []
     for e in ents:
-        if all(e["end"] <= k["start"] or k["end"] <= e["start"] for k in kept):
-            kept.append(e)
-    return sorted(kept, key=lambda e: (e["start"], e["end"]))
+        at = bisect.bisect_left(starts, e["end"])  # the entities before this place begin before e ends
+        if at == 0 or kept[at - 1]["end"] <= e["start"]:
+            starts.insert(at, e["start"])
+            kept.insert(at, e)
+    return [{name: value for name, value in e.items() if name != "rank"} for e in kept]
 
 
 def run_model_batch(model, texts: list, labels: list[str], threshold: float, window, batch_size: int,
@@ -650,7 +661,8 @@ class ModelExtractor:
     ``loader`` is a picklable zero-argument callable returning an object with
     ``predict_entities(text, labels, threshold=...)`` (and optionally
     ``batch_predict_entities(texts, labels, threshold=...)``) returning dicts
-    with ``start``, ``end``, ``label`` and ``score`` (code-point offsets).
+    with ``start``, ``end``, ``label`` and ``score`` (code-point offsets), and
+    optionally ``rank``, by which entities compete instead of by score.
     The model is loaded once per Python worker.  ``window=(size, stride)``
     cuts long texts into overlapping word windows whose spans are shifted
     back; mini-batches are bounded by ``batch_size`` pieces and
@@ -703,7 +715,7 @@ class ModelExtractor:
 
     def extract(self, text, labels: Sequence[str], threshold: float, resolve: bool = True,
                 spark: SparkSession | None = None) -> Column:
-        labels = normalize_labels(labels)
+        labels = distinct_labels(labels)
         ship_package(spark or SparkSession.getActiveSession())
         return self._udf(list(labels), float(threshold))(as_col(text))
 

@@ -18,17 +18,10 @@ def label_column_name(label: str, prefix: str = "") -> str:
     return prefix + label.replace(" ", "_")
 
 
-def normalize_labels(labels: Iterable[str] | None) -> list[str]:
-    """Validate a label list and collapse exact repeats, keeping first positions.
-
-    Empty lists, null or blank labels, and labels whose column names differ
-    only by case are rejected: Spark resolves column names case-insensitively,
-    so such labels would overwrite each other.
-    """
-    if labels is None:
-        raise LabelError("the label list is empty")
+def distinct_labels(labels: Iterable[str] | None) -> list[str]:
+    """A label list without exact repeats, keeping first positions; empty lists and null or blank labels are rejected."""
     out: list[str] = []
-    for label in labels:
+    for label in labels or ():
         if label is None:
             raise LabelError("null label")
         if not str(label).strip():
@@ -37,6 +30,16 @@ def normalize_labels(labels: Iterable[str] | None) -> list[str]:
             out.append(label)
     if not out:
         raise LabelError("the label list is empty")
+    return out
+
+
+def normalize_labels(labels: Iterable[str] | None) -> list[str]:
+    """Distinct labels for output columns of their own.
+
+    Labels whose column names differ only by case are rejected as well: Spark resolves
+    column names case-insensitively, so such labels would overwrite each other.
+    """
+    out = distinct_labels(labels)
     seen: dict[str, str] = {}
     for label in out:
         key = label_column_name(label).lower()

@@ -17,13 +17,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagweave.session import ship_package, staged
 from tagweave.sinks.csv import READ_OPTIONS
-from tagweave.sources.uploads import DELIMITERS
+from tagweave.sources.uploads import DELIMITERS, parsed
 
 CSV_POLICIES = ("strict", "lenient", "strings", "skip_bad")
 
@@ -149,3 +151,43 @@ def read_path(spark: SparkSession, path: str, **csv_options) -> DataFrame:
     if ext == "xlsx":
         return read_xlsx_file(spark, path)
     raise UnsupportedFileError(f"unsupported extension: {path}")
+
+
+#: Names of a column with texts to annotate, in lower case.
+TEXT_COLUMNS = ("text", "comment", "body", "message text")
+
+
+def combine_csv_folder(spark: SparkSession, folder: str, text_names: Sequence[str] = TEXT_COLUMNS,
+                       id_name: str = "id") -> tuple[DataFrame, DataFrame]:
+    """All CSV files below a folder as one table of texts, and a report of the files.
+
+    Encoding and delimiter are detected for each file, and columns are found by name, so files may differ in
+    both and in the order of their columns.  A quote that is never closed runs to the end of its file.
+
+    The table has path, row_index (from 1), id and text.  The text comes from the leftmost column whose
+    name, lower-cased and without white space around it, is one of ``text_names``; the id from the leftmost one
+    named exactly ``id_name``, as written, null without one.  An empty field is null, a quoted one ''.
+    The report has path, status, reason, encoding, delimiter, text_column and n_rows: empty files and files
+    without a text column are failed and give no rows.
+
+    Files are parsed once and staged; each has to fit into a task.
+    """
+    ship_package(spark)
+    files = read_file_set(spark, folder, glob="*.[cC][sS][vV]")
+    found = files.select("path", parsed("file_name", "content", quote_to_end=True).alias("file"))
+    bare = F.transform("file.header", lambda name: F.lower(F.regexp_replace(
+        F.coalesce(name, F.lit("")), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")))
+    places = F.filter(F.transform(bare, lambda name, i: F.when(name.isin(*text_names), i)), lambda i: i.isNotNull())
+    read = staged(found.withColumns({
+        "text_at": F.get(places, F.lit(0)),
+        "id_at": F.array_position("file.header", F.lit(id_name)).cast("int") - 1}), "csv-folder")
+    rows = read.where("text_at is not null").select("path", "text_at", "id_at", F.posexplode("file.records").alias("at", "fields")).select(
+        "path", (F.col("at") + 1).cast("long").alias("row_index"),
+        F.when(F.col("id_at") >= 0, F.get("fields", F.col("id_at"))).alias("id"), F.get("fields", F.col("text_at")).alias("text"))
+    usable = F.col("text_at").isNotNull()
+    report = read.select(
+        "path", F.when(usable, "ok").otherwise("failed").alias("status"),
+        F.when(~usable, F.coalesce("file.reason", F.lit("no text column"))).alias("reason"),
+        "file.encoding", "file.delimiter", F.get("file.header", F.col("text_at")).alias("text_column"),
+        F.when(usable, F.size("file.records")).otherwise(0).cast("long").alias("n_rows"))
+    return rows, report
