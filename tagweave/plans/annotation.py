@@ -19,7 +19,9 @@ from tagweave.operators.graph import connected_components
 from tagweave.operators.annotate import annotate, annotate_to_files, extract_distinct, extract_entities, spread
 from tagweave.operators.extractors import LexiconExtractor, PatternExtractor
 from tagweave.operators.labels import label_column_name
-from tagweave.operators.rows import filter_text
+from tagweave.operators.redact import redact
+from tagweave.operators.rows import distinct_versions, filter_text
+from tagweave.operators.signals import reporting_ratios
 from tagweave.session import ensure_checkpoint_dir
 from tagweave.sources.tables import read_table
 
@@ -335,3 +337,42 @@ def approx_top_entities(spark: SparkSession, data_dir: str, share: float = 0.007
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select(
         "label", "entity", F.col("n").cast("double").alias("approx_mentions"))
+
+
+# Labels of personal data, in order of preference.
+PERSONAL_LABELS = ["email", "ip address", "phone number"]
+
+
+def redact_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All post versions with e-mail addresses, IP addresses and phone numbers masked, so that texts can be shared."""
+    versions = distinct_versions(posts(spark, data_dir).select(*VERSION_KEY, "text"), VERSION_KEY)
+    extractor = pattern_extractor(spark, data_dir)
+    extractor.check(spark, PERSONAL_LABELS, DEFAULT_THRESHOLD)
+    return redact(versions, "text", extractor, PERSONAL_LABELS, DEFAULT_THRESHOLD)
+
+
+def drug_symptom_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symptoms that texts mention with one drug more often than with others, a first sign of side effects.
+
+    A text counts once, however many posts carry it.
+    """
+    df = posts(spark, data_dir).withColumn("digest", F.sha2("text", 256))
+    latest = _latest_with_entities(df, lexicon_extractor(spark, data_dir), LEXICON_LABELS, DEFAULT_THRESHOLD, ["digest"])
+    named = {c: F.array_distinct(F.transform(reshape.texts_of_label("entities", label), F.lower))
+             for c, label in (("drug", "drug name"), ("symptom", "symptom"))}
+    reports = latest.select("digest", *[v.alias(c) for c, v in named.items()]).where(F.size("drug") > 0).dropDuplicates(["digest"])
+    return reporting_ratios(reports, "drug", "symptom")
+
+
+def entity_counts_by_channel_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary mentions and posts per channel, language and label, latest versions only.
+
+    Tags such as EN and en-GB are one language; posts without a tag are 'und'.
+    """
+    latest = _latest_with_entities(posts(spark, data_dir), lexicon_extractor(spark, data_dir), LEXICON_LABELS,
+                                   DEFAULT_THRESHOLD, ["channel", "lang"])
+    tag = F.regexp_replace(F.lower("lang"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    language = F.coalesce(F.nullif(F.regexp_replace(tag, r"(?s)[-_].*", ""), F.lit("")), F.lit("und"))
+    ents = latest.select("channel", language.alias("language"), "post_id", F.explode("entities").alias("e"))
+    return ents.groupBy("channel", "language", F.col("e.label").alias("label")).agg(
+        F.count("*").alias("mentions"), F.count_distinct("post_id").alias("posts"))

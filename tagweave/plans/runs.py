@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tagweave.operators import spans as S
 from tagweave.operators.labels import label_column_name
+from tagweave.operators.signals import threshold_drift
+from tagweave.operators.variants import merge_variants
 from tagweave.plans.annotation import LEXICON_LABELS
 from tagweave.session import scratch_path
 from tagweave.sources.tables import Tables
@@ -539,3 +541,24 @@ SELECT s.annotator_a, s.annotator_b, s.shared_posts, coalesce(c.both, 0) AS both
        END AS agreement
 FROM s LEFT JOIN cmp c USING (annotator_a, annotator_b)
 """
+
+
+def merge_entity_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an entity in the kept spans of all runs, with the name they share and its mentions."""
+    return merge_variants(_clean(Tables(spark, data_dir), above_threshold=True))
+
+
+def run_threshold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each run's valid spans near its threshold by label and hour of emission, to spot miscalibrated runs."""
+    return threshold_drift(_clean(Tables(spark, data_dir), above_threshold=False))
+
+
+RUN_THRESHOLD_DRIFT_SQL = CLEAN_SPANS_SQL_PREFIX + """
+, hourly AS (
+  SELECT run_id, label, date_trunc('hour', emitted_at) AS hour, count(*) AS n_spans,
+         count(*) FILTER (WHERE abs(score - threshold) <= 0.125) AS n_near
+  FROM clean JOIN (SELECT DISTINCT span_id, emitted_at FROM spans) USING (span_id) GROUP BY ALL)
+SELECT *, n_near / n_spans AS near_share,
+       n_near / n_spans - lag(n_near / n_spans) OVER (PARTITION BY run_id, label ORDER BY hour) AS change
+FROM hourly
+"""

@@ -19,6 +19,7 @@ CASES = [
     (runs.lexicon_from_gold, runs.LEXICON_FROM_GOLD_SQL),
     (runs.span_consistency_check, runs.SPAN_CONSISTENCY_CHECK_SQL),
     (runs.label_mention_counts, runs.LABEL_MENTION_COUNTS_SQL),
+    (runs.run_threshold_drift, runs.RUN_THRESHOLD_DRIFT_SQL),
     (runs.threshold_sweep, runs.THRESHOLD_SWEEP_SQL),
     (runs.spans_to_wide, runs.SPANS_TO_WIDE_SQL),
     (runs.merge_run_annotations, runs.MERGE_RUN_ANNOTATIONS_SQL),
