@@ -136,9 +136,12 @@ def extract_distinct(df: DataFrame, text_col: str, extractor, labels: Sequence[s
 
 @dataclass
 class RunReport:
+    """cut_rows: the rows whose text is longer than a spreadsheet cell holds and was cut in the workbooks."""
+
     rows_processed: int
     rows_failed: int
     elapsed_seconds: float
+    cut_rows: DataFrame | None = None
 
 
 def observe_run(df: DataFrame, status_col: str = "status") -> tuple[DataFrame, Observation]:
@@ -180,8 +183,8 @@ def annotate_to_files(df: DataFrame, text_col: str, labels: Sequence[str], extra
     stats = obs.get
     rows = spark.read.parquet(table).drop("status", "error")
     write_csv(rows, out_dir.rstrip("/") + "/csv")
-    write_xlsx(rows, out_dir.rstrip("/") + "/xlsx")
-    return RunReport(int(stats.get("rows_processed") or 0), int(stats.get("rows_failed") or 0), time.time() - t0)
+    cut = write_xlsx(rows, out_dir.rstrip("/") + "/xlsx")
+    return RunReport(int(stats.get("rows_processed") or 0), int(stats.get("rows_failed") or 0), time.time() - t0, cut)
 
 
 def merge_annotations(df: DataFrame, results: DataFrame, text_col: str, labels: Sequence[str],

@@ -17,7 +17,7 @@ from tagweave.plans.annotation import FILE_LABELS, PATTERN_LABELS, DEFAULT_THRES
 from tagweave.session import scratch_path, staged
 from tagweave.sinks.csv import read_csv, write_csv
 from tagweave.sinks.folders import make_output_folders, output_folder, write_per_file
-from tagweave.sinks.xlsx import read_xlsx_folder, truncate_texts, write_xlsx
+from tagweave.sinks.xlsx import exported_file, read_sheet_columns, read_xlsx_folder, truncate_texts, write_fitted_workbooks, write_xlsx
 from tagweave.sources import uploads as U
 from tagweave.sources.tables import read_table
 
@@ -237,7 +237,7 @@ def annotate_csv_folder(spark: SparkSession, data_dir: str, input_dir: str, outp
     Files are laid out one folder per source file (``source_file=<name>``), so
     the source file comes from partition discovery.  With ``output_dir``,
     each file's annotated rows are written as CSV and as XLSX into
-    ``<stem>_entities_output``, both from one staged table.
+    ``<stem>_entities_output``, both from one staged table, and the rows whose text was cut into ``cut``.
     """
     labels = labels or FILE_LABELS
     schema = "post_id bigint, ingested_at timestamp, text string"
@@ -248,6 +248,22 @@ def annotate_csv_folder(spark: SparkSession, data_dir: str, input_dir: str, outp
     if output_dir:
         out = staged(out, "annotated-rows")
         write_per_file(out, "source_file", output_dir + "/csv")
-        write_xlsx(out.withColumn("_folder", output_folder(F.col("source_file"))).drop("source_file"),
-                   output_dir + "/xlsx", folder_column="_folder")
+        cut = write_xlsx(out.withColumn("_folder", output_folder(F.col("source_file"))).drop("source_file"),
+                         output_dir + "/xlsx", folder_column="_folder")
+        cut.write.parquet(output_dir + "/cut")
     return out
+
+
+def export_fitted_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each source file's annotated posts as workbooks with readable columns; returns what the columns hold, read back.
+
+    The workbooks lie below ``output_dir/workbooks``; ``output_dir/cut`` has the rows whose text was cut.
+    """
+    out = output_dir or scratch_path(spark, "fitted-workbooks")
+    posts = spread(read_table(spark, data_dir, "posts").select("source_file", "post_id", "text"))
+    found = extract_entities(posts, "text", pattern_extractor(spark, data_dir), PATTERN_LABELS, DEFAULT_THRESHOLD)
+    rows = staged(reshape.to_wide(found, "entities", PATTERN_LABELS), "fitted-rows")
+    write_fitted_workbooks(rows, "source_file", f"{out}/workbooks").write.parquet(f"{out}/cut")
+    return read_sheet_columns(spark, f"{out}/workbooks").groupBy(
+        exported_file("path").alias("source_file"), "column_no", "column_name").agg(
+        F.sum("n_rows").alias("n_rows"), F.max("longest").alias("longest"), F.max("width").alias("width"))
