@@ -22,7 +22,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from functools import cache, cached_property
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tagweave.llm.packing import TOKEN_PATTERN
+from tagweave.llm.byte_tokens import ByteTokens
 from tagweave.llm.wordscan import slices
 from tagweave.session import ship_package, staged
 
@@ -41,9 +41,6 @@ PIECE_TOKENS = 1 << 16
 #: Pairs whose counts are sent to all tasks; the counts of rarer ones are joined.
 FREQUENT_PAIRS = 1 << 20
 
-#: The other fast encoder fails on texts with more white space than this in a row.
-LONGEST_SPACE = re.compile(r"\s{10000}")
-
 
 def _byte_values() -> dict[str, int]:
     """The byte behind each character of a byte-level vocabulary.
@@ -59,8 +56,6 @@ class _ByteLevel:
     """Tokens of ``space + text`` by a byte-level BPE file of the tokenizers library."""
 
     def __init__(self, path: str):
-        import tiktoken
-
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         if described.get("normalizer"):
@@ -68,26 +63,12 @@ class _ByteLevel:
         values = _byte_values()
         special = {token["id"] for token in described.get("added_tokens", [])}
         vocabulary = {i: bytes(values[c] for c in token) for token, i in described["model"]["vocab"].items() if i not in special}
-        self.path = path
         self.pieces = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
-        # Tokens in the order of their merges are ranks, which a faster encoder of the same rules reads.
-        self.fast = tiktoken.Encoding("ranks", pat_str=TOKEN_PATTERN, special_tokens={},
-                                      mergeable_ranks={token: i for i, token in vocabulary.items()})
-
-    @cached_property
-    def whole(self):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(self.path)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        # Ids follow the order of the merges, so they are ranks.
+        self.tokens = ByteTokens({token: i for i, token in vocabulary.items()})
 
     def encode(self, text: str) -> np.ndarray:
-        if LONGEST_SPACE.search(text):
-            return np.array(self.whole.encode(" " + text, add_special_tokens=False).ids, np.uint32)
-        return np.array(self.fast.encode_ordinary(" " + text), np.uint32)
+        return np.array(self.tokens.encode(" " + text), np.uint32)
 
 
 class _Pieces(dict):

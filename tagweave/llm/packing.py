@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import bisect
 from collections.abc import Iterator, Sequence
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from tagweave.llm.byte_tokens import ByteTokens, read_ranks
 from tagweave.llm.rows import ROW, row_key
 from tagweave.llm.wordscan import slices
 from tagweave.session import ship_package, staged
@@ -23,25 +23,14 @@ LENGTHS = (1024, 2048, 4096, 8192)
 #: Pieces that are packed together, about; more pieces make more groups.
 GROUP_PIECES = 50_000
 
-#: The split pattern that goes with the byte-level rank files.
-TOKEN_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def _encoding(ranks_path: str):
-    import tiktoken
-
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
 
 def count_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens) of every row under a byte-level BPE rank file; null counts as empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path)
+        tokens = ByteTokens(read_ranks(ranks_path))
         for batch in batches:
-            n = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch[text_col]]
+            n = [len(tokens.encode(text.as_py() or "")) for text in batch[text_col]]
             yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(n, pa.int32())], [id_col, "n_tokens"])
 
     ship_package(docs.sparkSession)
@@ -141,11 +130,11 @@ def pack_tokens(docs: DataFrame, ranks_path: str, lengths: Sequence[int] = LENGT
     longest = max(lengths)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path)
+        encoder = ByteTokens(read_ranks(ranks_path))
         for part in slices(batches, text_col):
             of_row, pieces, sizes, tokens = [], [], [], [np.zeros(0, np.int32)]
             for i, text in enumerate(part[text_col]):
-                ids = np.array(encoding.encode_ordinary(text.as_py() or ""), np.int32)
+                ids = np.array(encoder.encode(text.as_py() or ""), np.int32)
                 for piece, start in enumerate(range(0, max(len(ids), 1), longest)):
                     of_row.append(i)
                     pieces.append(piece)
