@@ -9,7 +9,7 @@ import re
 TOKEN_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Runs of white space that are too long for the encoder's own splitting, which fails on about a million.
-_LONG_SPACE = re.compile("[\t-\r \x85\xa0  -     　]{10000,}")
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -71,9 +71,9 @@ def _text_runs(docs: DataFrame) -> DataFrame:
             at, runs = words.grams(2)
             rows = words.rows()[at] if len(at) else at
             yield pa.RecordBatch.from_pydict({
-                ROW: part[ROW].to_numpy()[rows], "at": at - words.first[rows], "run": runs.astype(np.int64)})
+                ROW: part[ROW].take(pa.array(rows)), "at": at - words.first[rows], "run": runs.astype(np.int64)})
 
-    return docs.mapInArrow(find, f"{ROW} long, at long, run long")
+    return docs.mapInArrow(find, f"{ROW} binary, at long, run long")
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             words = scan_words(part["text"], NOT_LOWER_ALNUM, lower=True)
             yield pa.RecordBatch.from_arrays([part[ROW], pa.array(words.counts(), pa.int64())], [ROW, "n_words"])
 
-    return docs.mapInArrow(count, f"{ROW} long, n_words long")
+    return docs.mapInArrow(count, f"{ROW} binary, n_words long")
 
 
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

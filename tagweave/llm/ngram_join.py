@@ -127,7 +127,7 @@ def _nodes(docs: DataFrame, join: NgramJoin) -> DataFrame:
                 [part[ROW], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())], [ROW, "n", "set_id"])
 
-    return docs.select(ROW, "text").mapInArrow(describe, f"{ROW} long, n long, set_id long")
+    return docs.select(ROW, "text").mapInArrow(describe, f"{ROW} binary, n long, set_id long")
 
 
 def _signed(docs: DataFrame, join: NgramJoin, frequent: np.ndarray) -> DataFrame:

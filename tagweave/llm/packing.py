@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from tagweave.llm.byte_tokens import ByteTokens, read_ranks
 from tagweave.llm.rows import ROW, row_key
@@ -147,7 +147,7 @@ def pack_tokens(docs: DataFrame, ranks_path: str, lengths: Sequence[int] = LENGT
                  pa.ListArray.from_arrays(ends, np.concatenate(tokens))], schema.names)
 
     ship_package(docs.sparkSession)
-    schema = StructType([StructField(ROW, LongType()), docs.schema[id_col], StructField("piece", LongType()),
+    schema = StructType([StructField(ROW, BinaryType()), docs.schema[id_col], StructField("piece", LongType()),
                          StructField("size", LongType()), StructField("tokens", ArrayType(IntegerType()))])
     keyed = docs.select(row_key(id_col, text_col).alias(ROW), id_col, text_col)
     cuts = staged(keyed.mapInArrow(cut, schema), "packing-tokens")

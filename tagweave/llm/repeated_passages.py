@@ -74,10 +74,10 @@ def _keys(texts: DataFrame, window: int) -> DataFrame:
         for part in slices(batches, "text"):
             words = scan_words(part["text"])
             places = key_places(words, window)
-            rows = part[ROW].to_numpy()[words.rows()[places.first]] if len(places.first) else np.zeros(0, np.int64)
+            rows = part[ROW].take(pa.array(words.rows()[places.first] if len(places.first) else places.first))
             yield pa.RecordBatch.from_pydict({"key": places.keys.astype(np.int64), ROW: rows})
 
-    return texts.mapInArrow(find, f"key long, {ROW} long")
+    return texts.mapInArrow(find, f"key long, {ROW} binary")
 
 
 def _suffixes(texts: DataFrame, window: int) -> DataFrame:
@@ -92,7 +92,6 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
             words = scan_words(part["text"])
             places = key_places(words, window)
             of_row = words.rows()[places.first] if len(places.first) else np.zeros(0, np.int64)
-            ids = part[ROW].to_numpy()
             codes = (words.codes >> np.uint64(32)).astype(np.uint32)
             bounds = np.searchsorted(of_row, np.arange(len(part) + 1))
             keep, whole = np.zeros(len(of_row), bool), np.zeros(len(of_row), bool)
@@ -103,7 +102,7 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
                 whole[here] = np.isin(found, long_keys.values.to_numpy())
             at = np.flatnonzero(keep & ~whole)
             yield pa.RecordBatch.from_pydict({
-                "key": places.keys[at].astype(np.int64), ROW: ids[of_row[at]],
+                "key": places.keys[at].astype(np.int64), ROW: part[ROW].take(pa.array(of_row[at])),
                 "start": places.first[at] - words.first[of_row[at]],
                 "words": pa.array([codes[a: b + window].tobytes() for a, b in
                                    zip(places.first[at].tolist(), places.last[at].tolist(), strict=True)], pa.binary())})
@@ -112,10 +111,10 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
                 windows = np.concatenate([np.arange(places.first[i], places.last[i] + 1) for i in at])
                 row = np.repeat(of_row[at], places.last[at] - places.first[at] + 1)
                 yield pa.RecordBatch.from_pydict({
-                    "key": words.run_hashes(windows, window).astype(np.int64), ROW: ids[row],
+                    "key": words.run_hashes(windows, window).astype(np.int64), ROW: part[ROW].take(pa.array(row)),
                     "start": windows - words.first[row], "words": pa.nulls(len(windows), pa.binary())})
 
-    return texts.mapInArrow(cut, f"key long, {ROW} long, start long, words binary")
+    return texts.mapInArrow(cut, f"key long, {ROW} binary, start long, words binary")
 
 
 def repeated_suffixes(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,12 +147,12 @@ def _repeats(suffixes: DataFrame, groups: int, window: int) -> DataFrame:
         start = start + group["start"].to_numpy()[text]
         new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(start, prepend=-9) != 1))
         ends = np.append(new[1:], len(text)) - 1
-        return pa.table({ROW: group[ROW].to_numpy()[text[new]], "first": start[new], "last": start[ends[: len(new)]]})
+        return pa.table({ROW: group[ROW].take(pa.array(text[new])), "first": start[new], "last": start[ends[: len(new)]]})
 
     short = suffixes.where("words is not null").groupBy(F.pmod("key", F.lit(groups)).alias("group"))
     whole = suffixes.where("words is null").select("key", ROW, "start")
     twice = staged(whole.groupBy("key").count().where("count > 1").select("key"), "passage-windows")
-    return (short.applyInArrow(search, f"{ROW} long, first long, last long")
+    return (short.applyInArrow(search, f"{ROW} binary, first long, last long")
             .union(whole.join(twice, "key").select(ROW, "start", "start")))
 
 

@@ -72,7 +72,7 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def _ranked(pages: DataFrame) -> DataFrame:
     """(_row, refers_to, rank) of every page; rank counts pages in the order of their ids."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    narrow = pages.select(ROW, "page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("n")).dropDuplicates([ROW])
+    narrow = pages.select(ROW, "page_id", F.unhex(F.sha2(payload, 256)).alias("digest"), F.octet_length(payload).alias("n")).dropDuplicates([ROW])
     first = (narrow.where(F.col("n") >= SMALL_PAYLOAD).groupBy("digest")
              .agg(F.min("page_id").alias("response")))
     marked = narrow.join(first, "digest", "left").select(
