@@ -10,7 +10,6 @@ tokens back from the end gives the ids.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,7 +18,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from tokenizers import Regex
 from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.pre_tokenizers import Split
 
 from tagweave.llm.wordscan import slices
 from tagweave.session import ship_package
@@ -119,15 +120,19 @@ class WordTokens(dict):
         return fits
 
 
-def _split_pattern() -> regex.Pattern:
-    """Contractions, runs of letters, single digits, and runs of other visible characters.
+def _char_class(name: str) -> str:
+    """A Unicode property as the tokenizers library knows it, whose tables are of another version than ours."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))  # the planes beyond have no letters or numbers
+    theirs = {c for run, _ in Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True).pre_tokenize_str(every) for c in run}
+    ours = set(regex.findall(rf"\p{{{name}}}", every))
+    less, more = ("".join(f"{regex.escape(m[0])}-{regex.escape(m[-1])}" for m in _runs("".join(sorted(chars)))) or "\0"
+                  for chars in (ours - theirs, theirs - ours))
+    return rf"[[\p{{{name}}}--[{less}]]||[{more}--\0]]"
 
-    Characters that Python's Unicode tables don't know yet count as others.
-    """
-    unknown = "".join(chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn")
-    new = "".join(regex.findall(r"[\p{L}\p{N}]", unknown))
-    ranges = "".join(f"{m[0]}-{m[-1]}" for m in _runs(new)) or "\0"
-    letter, digit = rf"[\p{{L}}--[{ranges}]]", rf"[\p{{N}}--[{ranges}]]"
+
+def _split_pattern() -> regex.Pattern:
+    """Contractions, runs of letters, single digits, and runs of other visible characters."""
+    letter, digit = _char_class("L"), _char_class("N")
     return regex.compile(
         rf"'s|'t|'re|'ve|'m|'ll|'d|{letter}+|{digit}|[^\p{{White_Space}}{letter}{digit}]+", regex.V1)
 
