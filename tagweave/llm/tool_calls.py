@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tagweave.session import staged
 
+from tagweave.session import staged
 
 #: An argument that is exactly ``$`` and a call's id stands for the result of that call.
 REFERENCE = r'"\$([^"\\]+)"'
@@ -70,7 +70,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     Returns conv_id, call_id, turn, name, status, level, errors and canonical.
 
     * status: linked or unanswered for a call, which takes the first result with its id at its own turn
-      or later.  For other results: orphan if no call has the id, repeated if such a call took another
+      or later, but before the next call with the same id.  For other results: orphan if no call has the id, repeated if such a call took another
       result, early if all calls with the id come later.
     * level: the calls of a conversation can run in the order of level, turn and id; see ``_levels``.
       Null where no order exists.
@@ -91,10 +91,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     variants = parsed.withColumn(
         "arguments", F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")))
 
+    again = F.lead("turn").over(Window.partitionBy("conv_id", "call_id").orderBy("turn"))  # the next call with the same id
     answers = (
-        parsed.select(*key).join(results.select("conv_id", "call_id", F.col("turn").alias("answered"), "content"),
-                                 ["conv_id", "call_id"])
-        .where("answered >= turn").groupBy(*key)
+        parsed.select(*key, again.alias("again")).join(
+            results.select("conv_id", "call_id", F.col("turn").alias("answered"), "content"), ["conv_id", "call_id"])
+        .where("answered >= turn and (again is null or answered < again)").groupBy(*key)
         .agg(F.min(F.struct("answered", "content")).alias("answer")))
     known = tools.select("name").distinct().withColumn("known", F.lit(True))
     is_object = F.coalesce(F.expr("schema_of_variant(arguments) like 'OBJECT%'"), F.lit(False))
