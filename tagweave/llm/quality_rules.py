@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tagweave.functions.text import evaluate_once
 from tagweave.llm.rows import SPACE_CLASS
 
-#: Frequent function words of English, French, German and Spanish.
+#: Languages whose function words are known.
+LANGUAGES = ("en", "fr", "de", "es")
+
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "the", "be", "to", "of", "and", "that", "have", "with", "is", "in", "for", "was",
     "le", "la", "les", "de", "des", "et", "est", "un", "une", "que", "dans", "pour",
@@ -23,7 +26,7 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes if ``low <= measure <= high``; ``measure`` is SQL over the measured columns."""
+    """A document passes if ``low <= measure <= high`` or the measure is null; ``measure`` is SQL over the measured columns."""
 
     name: str
     measure: str
@@ -34,7 +37,7 @@ class Rule:
         value = F.expr(self.measure)
         bounds = [value >= self.low] if self.low is not None else []
         bounds += [value <= self.high] if self.high is not None else []
-        return reduce(Column.__and__, bounds, F.lit(True))
+        return reduce(Column.__and__, [F.coalesce(b, F.lit(True)) for b in bounds], F.lit(True))
 
 
 #: The thresholds: length, repetition, symbols, word length, lines and stop words.
@@ -65,14 +68,24 @@ _COVERED_WORDS = """
     aggregate(transform(repeated, (p, i) -> least(3L, coalesce(get(repeated, i + 1) - p, 3L))), 0L, (a, b) -> a + b)"""
 
 
-def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def _language_is_known(docs: DataFrame, text: Column, lang_col: str) -> Column:
+    """False if the tag names another language, or if most letters take several bytes, so the script isn't Latin."""
+    latin = 2 * F.octet_length(text) <= 3 * F.length(text)
+    if lang_col not in docs.columns:
+        return latin
+    tag = F.regexp_replace(F.lower(F.trim(F.coalesce(F.col(lang_col), F.lit("")))), "(?s)[-_].*", "")
+    return latin & tag.isin("", "und", *LANGUAGES)
+
+
+def measure_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add the columns of MEASURES (all long) to every document, in one pass without a shuffle.
 
     n_words: runs of characters other than white space; word_chars: their
     characters; n_symbols: characters of ``#*$%&|<>``; n_lines: lines with a
     word; n_dup_lines: those equal to an earlier line; n_repeat_words: words
     inside three-word windows that occur at least twice in the text;
-    n_stop_words: words of STOP_WORDS, whatever their case.
+    n_stop_words: words of STOP_WORDS, whatever their case; null for a text in another language than
+    LANGUAGES, by its tag (en-GB is en) and script.
 
     A null or empty text has 0 everywhere.  Columns of ``docs`` that share a
     measure's name are replaced.
@@ -82,8 +95,8 @@ def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     doc = F.struct(*own).alias("doc")
     return (
-        docs.select(doc, text.alias("text"), F.split(text, f"{SPACE_CLASS}+").alias("pieces"))
-        .select("doc", "text", evaluate_once(F.expr("filter(pieces, w -> w != '')")).alias("words"))
+        docs.select(doc, text.alias("text"), _language_is_known(docs, text, lang_col).alias("known"), F.split(text, f"{SPACE_CLASS}+").alias("pieces"))
+        .select("doc", "text", "known", evaluate_once(F.expr("filter(pieces, w -> w != '')")).alias("words"))
         .select("*", F.size("words").cast("long").alias("n"),
                 F.expr(r"filter(split(text, '\n'), l -> l rlike '[^ \t-\r]')").alias("lines"))
         .select("*", evaluate_once(F.expr(_WINDOW_KEYS)).alias("window_keys"))
@@ -96,7 +109,7 @@ def measure_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             evaluate_once(F.expr(_COVERED_WORDS)).alias("n_repeat_words"),
-            F.expr(f"size(filter(words, w -> lower(w) in ({stop_words})))").cast("long").alias("n_stop_words"),
+            F.expr(f"if(known, size(filter(words, w -> lower(w) in ({stop_words}))), null)").cast("long").alias("n_stop_words"),
         )
     )
 
@@ -111,7 +124,9 @@ def failed_rules(rules: Sequence[Rule] = RULES) -> Column:
     return F.array_compact(F.array(*[F.when(~r.passes(), r.name) for r in rules]))
 
 
-def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES,
+                        lang_col: str = "lang") -> DataFrame:
     """The documents that pass every rule, with their own columns only."""
-    kept = measure_quality(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
+    lang = [F.col(lang_col).alias("lang")] if lang_col in docs.columns else []
+    kept = measure_quality(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), *lang))
     return kept.where(verdict(rules)).select("row.*")

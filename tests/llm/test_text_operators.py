@@ -9,8 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from tagweave.llm.bpe import decode_ids, encode_texts
+from tagweave.llm.bpe import WordEndTokenizer, decode_ids, encode_texts
 from tagweave.llm.license_scan import TEMPLATES, scan_licenses
 from tagweave.llm.packing import best_fit, pack
 from tagweave.llm.quality_rules import keep_good_documents, measure_quality
@@ -48,6 +49,17 @@ def test_rules_keep_prose_and_drop_junk(spark):
     assert [r.n_words for r in kept.collect()] == [1]
 
 
+def test_other_languages_need_no_known_stop_words(spark):
+    """Made-up prose: of these tagged and untagged texts, only those in a known language fail for lack of stop words."""
+    pick = random.Random(4)
+    russian = " ".join(pick.choice("река камень дом зелёный идёт башня семь лес вода небо окно мост".split()) for _ in range(80))
+    italian = " ".join(pick.choice("fiume pietra casa verde cammina torre sette bosco acqua cielo finestra ponte".split()) for _ in range(80))
+    rows = [(1, russian, None), (2, russian, "ru"), (3, italian, "it-IT"), (4, italian, "EN_us"), (5, italian, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_good_documents(docs).collect()} == {1, 2, 3}
+    assert {r.doc_id for r in keep_good_documents(docs.drop("lang")).collect()} == {1, 2}
+
+
 def test_best_fit_fills_and_shrinks():
     pick = random.Random(1)
     sizes = [pick.choice([0, 3, 40, 700, 1024, 5000, 8192, pick.randint(1, 8192)]) for _ in range(2000)]
@@ -174,3 +186,24 @@ def test_tool_calls_are_linked_ordered_and_validated(spark, tools):
     assert [got[1, c].errors for c in "acef"] == [[], [], ["unknown tool"], ["invalid JSON"]]
     assert got[1, "a"].canonical == '{"arguments":{"limit":2,"query":"x"},"id":"a","name":"find","result":"one"}'
     assert json.loads(got[1, "c"].canonical) == {"arguments": {"query": "$b"}, "id": "c", "name": "find"}
+
+
+def test_a_result_goes_to_one_call(spark, tools):
+    """Made-up turns: an id that is used again ends the search for the result of the earlier call."""
+    calls = spark.createDataFrame([(1, t, "call_0", "search", "{}") for t in (1, 5)],
+                                  "conv_id long, turn long, call_id string, name string, arguments string")
+    def linked(*turns):
+        results = spark.createDataFrame([(1, t, "call_0", f"at {t}") for t in turns], "conv_id long, turn long, call_id string, content string")
+        return sorted((r.turn, r.status) for r in link_tool_calls(calls, results, tools).collect())
+    assert linked(6) == [(1, "unanswered"), (5, "linked")]
+    assert linked(2, 6) == [(1, "linked"), (5, "linked")]
+    assert linked(2, 3) == [(1, "linked"), (3, "repeated"), (5, "unanswered")]
+
+
+def test_every_character_is_encoded_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    other, own = Tokenizer.from_file(path), WordEndTokenizer(path)
+    other.no_truncation()
+    texts = [f"a{chr(c)}{chr(c)} .1{chr(c)}." for c in range(0x32000) if not 0xD800 <= c < 0xE000]
+    expected = [e.ids for e in other.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [t for t, ids in zip(texts, expected) if np.frombuffer(own.encode(t), "<u4").tolist() != ids] == []
