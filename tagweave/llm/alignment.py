@@ -38,6 +38,9 @@ from tagweave.session import ship_package, staged
 #: Tokens of both sides in a piece of a merge path.
 PIECE_TOKENS = 1 << 16
 
+#: Bytes of ids of one side that are merged at once.
+TOKEN_BYTES = 1 << 18
+
 #: Pairs whose counts are sent to all tasks; the counts of rarer ones are joined.
 FREQUENT_PAIRS = 1 << 20
 
@@ -277,7 +280,7 @@ def _id_type(sizes: list[np.ndarray]) -> np.dtype:
 
 
 def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return slices(batches, "a")
+    return slices(batches, "a", TOKEN_BYTES)
 
 
 def _frequent(counts: DataFrame, at_most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -133,12 +133,12 @@ def scan_words(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = F
     return Words(data, starts, ends, codes, np.searchsorted(starts, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each part hold about SLICE_BYTES at most."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each part hold about ``size`` bytes at most."""
     for batch in batches:
         _, offsets = text_buffer(batch[column])
         start = 0
         while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
