@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -70,7 +71,13 @@ class NgramJoin:
                 yield np.array([short[k][int(words.first[row])]] if k else [], np.uint64)
 
 
-def _set_id(grams: np.ndarray) -> int:
+def _set_id(grams: np.ndarray) -> bytes:
+    """128 bits that tell sets apart."""
+    return hashlib.blake2b(grams, digest_size=16).digest()
+
+
+def _set_code(grams: np.ndarray) -> int:
+    """A short code to find sets by; different sets may share one."""
     return int(mix(grams.sum(keepdims=True, dtype=np.uint64) + np.uint64(len(grams)))[0].astype(np.int64))
 
 
@@ -118,20 +125,21 @@ def _frequent_grams(docs: DataFrame, join: NgramJoin, text_col: str) -> np.ndarr
 
 
 def _nodes(docs: DataFrame, join: NgramJoin) -> DataFrame:
-    """(_row, n, set_id) of every text; set_id is null without n-grams."""
+    """(_row, n, code, set_id) of every text; code and set_id are null without n-grams."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = list(join.sets(scan_words(part["text"], lower=True)))
             yield pa.RecordBatch.from_arrays(
                 [part[ROW], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())], [ROW, "n", "set_id"])
+                 pa.array([_set_code(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.binary())], [ROW, "n", "code", "set_id"])
 
-    return docs.select(ROW, "text").mapInArrow(describe, f"{ROW} binary, n long, set_id long")
+    return docs.select(ROW, "text").mapInArrow(describe, f"{ROW} binary, n long, code long, set_id binary")
 
 
 def _signed(docs: DataFrame, join: NgramJoin, frequent: np.ndarray) -> DataFrame:
-    """(signature, set_id, n): one row per signature of every text."""
+    """(signature, code, n): one row per signature of every text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -141,22 +149,23 @@ def _signed(docs: DataFrame, join: NgramJoin, frequent: np.ndarray) -> DataFrame
                 times = [len(s) for s in signatures]
                 yield pa.RecordBatch.from_pydict({
                     "signature": np.concatenate(signatures).astype(np.int64),
-                    "set_id": np.repeat(np.array([_set_id(s) for s in sets]), times),
+                    "code": np.repeat(np.array([_set_code(s) for s in sets]), times),
                     "n": np.repeat(np.array([len(s) for s in sets]), times)})
 
-    return docs.select("text").mapInArrow(sign, "signature long, set_id long, n long")
+    return docs.select("text").mapInArrow(sign, "signature long, code long, n long")
 
 
 def _full_sets(docs: DataFrame, join: NgramJoin) -> DataFrame:
-    """(set_id, grams): sorted n-grams as big-endian bytes, whose byte order is the order of the sets."""
+    """(code, set_id, grams): sorted n-grams as big-endian bytes, whose byte order is the order of the sets."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = join.sets(scan_words(part["text"], lower=True))
             yield pa.RecordBatch.from_arrays(
-                [part["set_id"], pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary())], ["set_id", "grams"])
+                [part["code"], part["set_id"], pa.array([s.astype(">u8").tobytes() for s in sets], pa.binary())],
+                ["code", "set_id", "grams"])
 
-    return docs.select("set_id", "text").mapInArrow(write, "set_id long, grams binary")
+    return docs.select("code", "set_id", "text").mapInArrow(write, "code long, set_id binary, grams binary")
 
 
 class PrefixTree:
@@ -220,7 +229,7 @@ def _compare_block(block: pa.Table, percent: int) -> pa.Table:
 
     A block has one part, compared with itself, or two, compared with each other.
     """
-    ids = block["set_id"].to_numpy()
+    ids = block["set_id"]
     parts = block["part"].to_numpy()
     sets = [np.frombuffer(g, ">u8").astype(np.uint64) for g in block["grams"].to_pylist()]
     known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
@@ -236,27 +245,27 @@ def _compare_block(block: pa.Table, percent: int) -> pa.Table:
         has[sets[i]] = False
         if (near != near[0]).any():
             label[np.isin(label, near)] = near.min()
-    joined = label != np.arange(len(sets))
-    return pa.table({"a": ids[label[joined]], "b": ids[joined]})
+    joined = np.flatnonzero(label != np.arange(len(sets)))
+    return pa.table({"a": ids.take(pa.array(label[joined])), "b": ids.take(pa.array(joined))})
 
 
 def _links(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among the sets that share a signature; they connect each group of similar sets.
 
-    Signatures with the same smallest set make one block, as they mostly have
-    the same members.  A block beyond GROUP_GRAMS is cut into parts, and every
+    Signatures with the same smallest code make one block, as they mostly have
+    the same members.  All sets with a member's code are compared.  A block beyond GROUP_GRAMS is cut into parts, and every
     pair of parts is compared.
     """
-    members = shared.select("center", "set_id", "n").distinct()
+    members = shared.select("center", "code", "n").distinct()
     parts = members.groupBy("center").agg(F.ceil(F.sum("n") / GROUP_GRAMS).alias("parts"))
     placed = (
         members.join(parts, "center")
-        .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+        .withColumn("part", F.pmod(F.xxhash64("code"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("center", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "set_id")
+        .select("center", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "code")
     )
-    return (placed.join(sets, "set_id").groupBy("center", "i", "j")
-            .applyInArrow(lambda block: _compare_block(block, percent), "a long, b long"))
+    return (placed.join(sets, "code").groupBy("center", "i", "j")
+            .applyInArrow(lambda block: _compare_block(block, percent), "a binary, b binary"))
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -276,12 +285,12 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = staged(_nodes(texts, join), "ngram-nodes")
 
     signed = staged(_signed(texts, join, frequent), "ngram-signed")
-    several = staged(signed.groupBy("signature").agg(F.min("set_id").alias("center"), F.max("set_id").alias("last"))
+    several = staged(signed.groupBy("signature").agg(F.min("code").alias("center"), F.max("code").alias("last"))
                      .where("center < last").drop("last"), "ngram-signatures")
     shared = staged(signed.join(several, "signature").distinct(), "ngram-shared")
 
-    examples = (shared.select("set_id").distinct()
-                .join(rows.groupBy("set_id").agg(F.min(ROW).alias(ROW)), "set_id"))
+    examples = (shared.select("code").distinct()
+                .join(rows.groupBy("code", "set_id").agg(F.min(ROW).alias(ROW)), "code"))
     sets = staged(_full_sets(texts.join(examples, ROW).dropDuplicates(["set_id"]), join), "ngram-sets")
 
     components = connected_components(_links(shared, sets, join.percent), "a", "b").withColumnRenamed("node", "set_id")
