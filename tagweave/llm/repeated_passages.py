@@ -19,7 +19,7 @@ tree is built and longer repeats are not told apart:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tagweave.llm.rows import ROW, row_key
-from tagweave.llm.wordscan import Words, scan_words, slices
+from tagweave.llm.wordscan import Words, mix, scan_words, slices
 from tagweave.session import ship_package, staged
 
 #: Words of the n-gram that a window names as its key.
@@ -81,10 +81,10 @@ def _keys(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _suffixes(texts: DataFrame, window: int) -> DataFrame:
-    """(key, _row, start, words) of the places whose key is in keys: the words from the first to the last window.
+    """(key, _row, start, words, check) of the places whose key is in keys: the words from the first to the last window.
 
-    For keys in long_keys there is one row per window instead: its key is the
-    hash of the whole window, and words is null.
+    For keys in long_keys there is one row per window instead: key and check are
+    two hashes of the whole window, and words is null.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,6 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
             words = scan_words(part["text"])
             places = key_places(words, window)
             of_row = words.rows()[places.first] if len(places.first) else np.zeros(0, np.int64)
-            codes = (words.codes >> np.uint64(32)).astype(np.uint32)
             bounds = np.searchsorted(of_row, np.arange(len(part) + 1))
             keep, whole = np.zeros(len(of_row), bool), np.zeros(len(of_row), bool)
             for i, (keys, long_keys) in enumerate(zip(part["keys"], part["long_keys"], strict=True)):
@@ -104,27 +103,29 @@ def _suffixes(texts: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "key": places.keys[at].astype(np.int64), ROW: part[ROW].take(pa.array(of_row[at])),
                 "start": places.first[at] - words.first[of_row[at]],
-                "words": pa.array([codes[a: b + window].tobytes() for a, b in
-                                   zip(places.first[at].tolist(), places.last[at].tolist(), strict=True)], pa.binary())})
+                "words": pa.array([words.codes[a: b + window].tobytes() for a, b in
+                                   zip(places.first[at].tolist(), places.last[at].tolist(), strict=True)], pa.binary()),
+                "check": pa.nulls(len(at), pa.int64())})
             at = np.flatnonzero(whole)
             if len(at):
                 windows = np.concatenate([np.arange(places.first[i], places.last[i] + 1) for i in at])
                 row = np.repeat(of_row[at], places.last[at] - places.first[at] + 1)
                 yield pa.RecordBatch.from_pydict({
                     "key": words.run_hashes(windows, window).astype(np.int64), ROW: part[ROW].take(pa.array(row)),
-                    "start": windows - words.first[row], "words": pa.nulls(len(windows), pa.binary())})
+                    "start": windows - words.first[row], "words": pa.nulls(len(windows), pa.binary()),
+                    "check": replace(words, codes=mix(words.codes)).run_hashes(windows, window).astype(np.int64)})
 
-    return texts.mapInArrow(cut, f"key long, {ROW} binary, start long, words binary")
+    return texts.mapInArrow(cut, f"key long, {ROW} binary, start long, words binary, check long")
 
 
 def repeated_suffixes(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows of the texts (words as 4-byte numbers) occur at least twice: text and start word.
+    """Which windows of the texts (words as 8-byte numbers) occur at least twice: text and start word.
 
     Sorts all suffixes by their first 2, 4, 8, ... words, each time from the order before.
     """
-    sizes = np.array([len(t) // 4 for t in texts])
-    codes = np.frombuffer(b"".join(texts), np.uint32).astype(np.uint64)
-    rank = np.unique(codes[:-1] << np.uint64(32) | codes[1:], return_inverse=True)[1].astype(np.int64)
+    sizes = np.array([len(t) // 8 for t in texts])
+    codes = np.frombuffer(b"".join(texts), np.uint64)
+    rank = np.unique(mix(codes[:-1]) + codes[1:], return_inverse=True)[1].astype(np.int64)
     depth = 2
     while depth < window:
         step = min(depth, window - depth)
@@ -150,10 +151,10 @@ def _repeats(suffixes: DataFrame, groups: int, window: int) -> DataFrame:
         return pa.table({ROW: group[ROW].take(pa.array(text[new])), "first": start[new], "last": start[ends[: len(new)]]})
 
     short = suffixes.where("words is not null").groupBy(F.pmod("key", F.lit(groups)).alias("group"))
-    whole = suffixes.where("words is null").select("key", ROW, "start")
-    twice = staged(whole.groupBy("key").count().where("count > 1").select("key"), "passage-windows")
+    whole = suffixes.where("words is null").select("key", "check", ROW, "start")
+    twice = staged(whole.groupBy("key", "check").count().where("count > 1").select("key", "check"), "passage-windows")
     return (short.applyInArrow(search, f"{ROW} binary, first long, last long")
-            .union(whole.join(twice, "key").select(ROW, "start", "start")))
+            .union(whole.join(twice, ["key", "check"]).select(ROW, "start", "start")))
 
 
 def _removal(schema: StructType, window: int, respace: bool):
@@ -189,8 +190,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     The windows are judged on the input.  kept_text has the words that stay, joined
     by one space; a null text has none.  With respace=False, texts that lose nothing
     stay as they are.  Rows that repeat both id and text count as
-    one text.  Two words are taken as equal if 32 bits of their hashes are,
-    and a window needs that for all its words.
+    one text.  Two windows are taken as equal if 64 bits of the hash of every word are,
+    or, for windows with very frequent runs of words, 128 bits of the window's hashes.
     """
     if window < 2 * KEY_WORDS:
         raise ValueError(f"window must be {2 * KEY_WORDS} words or more")

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +141,22 @@ def test_join_refuses_thresholds_that_signatures_miss():
     assert NgramJoin(percent=80).percent == 80
     with pytest.raises(ValueError, match="80 or more"):
         NgramJoin(percent=79)
+
+
+def test_sets_with_the_same_code_keep_their_own_links(spark):
+    def grams(first):
+        return np.arange(first, first + 10, dtype=">u8").tobytes()
+    shared = spark.createDataFrame([(1, 1, 10), (1, 2, 10)], "center long, code long, n long")
+    sets = [(1, b"a", grams(100)), (1, b"b", grams(5)), (2, b"c", grams(6))]
+    found = ngram_join._links(shared, spark.createDataFrame(sets, "code long, set_id binary, grams binary"), 80)
+    assert {frozenset(map(bytes, r)) for r in found.collect()} == {frozenset([b"b", b"c"])}
+
+
+def test_windows_differ_if_any_bit_of_a_word_does():
+    words = np.arange(1, 41, dtype=np.uint64) << np.uint64(32)
+    other = words.copy()
+    other[20] += np.uint64(1)
+    text, start = repeated_passages.repeated_suffixes([words.tobytes(), other.tobytes()], 35)
+    assert len(text) == len(start) == 0
+    text, start = repeated_passages.repeated_suffixes([words.tobytes(), other[:20].tobytes() * 2, words.tobytes()], 35)
+    assert sorted(zip(text.tolist(), start.tolist(), strict=True)) == [(t, s) for t in (0, 2) for s in range(6)]
