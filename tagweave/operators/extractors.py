@@ -28,6 +28,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -666,19 +667,21 @@ class ModelExtractor:
     The model is loaded once per Python worker.  ``window=(size, stride)``
     cuts long texts into overlapping word windows whose spans are shifted
     back; mini-batches are bounded by ``batch_size`` pieces and
-    ``batch_chars`` characters.  A text whose call raises gets no entities
+    ``batch_chars`` characters.  With ``one_label`` the model is asked for each
+    label alone, and entities of different labels may overlap.  A text whose call raises gets no entities
     and its error message; the job goes on.
     """
 
     def __init__(self, loader: Callable[[], object], name: str | None = None,
                  window: tuple[int, int] | None = None, batch_size: int = 8, batch_chars: int = 100_000,
-                 max_chars: int | None = None):
+                 max_chars: int | None = None, one_label: bool = False):
         self.loader = loader
         self.name = name or getattr(loader, "__qualname__", repr(loader))
         self.window = window
         self.batch_size = batch_size
         self.batch_chars = batch_chars
         self.max_chars = max_chars
+        self.one_label = one_label
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, load: Callable[[str], object], **options) -> ModelExtractor:
@@ -698,6 +701,7 @@ class ModelExtractor:
         # Loaders can share a name and differ in what they close over.
         key = hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
         batch_size, batch_chars = self.batch_size, self.batch_chars
+        questions = [[label] for label in labels] if self.one_label else [labels]
 
         @F.pandas_udf(RESULT)
         def run_model(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -705,7 +709,9 @@ class ModelExtractor:
             for texts in batches:
                 values = [t if isinstance(t, str) and (max_chars is None or len(t) <= max_chars) else None
                           for t in texts]
-                ents, errs = run_model_batch(model, values, labels, threshold, window, batch_size, batch_chars)
+                answers = [run_model_batch(model, values, asked, threshold, window, batch_size, batch_chars) for asked in questions]
+                ents = [list(chain(*found)) for found in zip(*[a[0] for a in answers], strict=True)]
+                errs = [next(filter(None, errors), None) for errors in zip(*[a[1] for a in answers], strict=True)]
                 for i, t in enumerate(texts):
                     if isinstance(t, str) and max_chars is not None and len(t) > max_chars:
                         errs[i] = INPUT_TOO_LONG

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagweave.operators import spans as S
+from tagweave.operators.evaluation import calibrate_scores, span_confusions
 from tagweave.operators.labels import label_column_name
 from tagweave.operators.signals import threshold_drift
 from tagweave.operators.variants import merge_variants
@@ -340,6 +341,29 @@ def threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("_b.f1").alias("f1"), "n_gold")
 
 
+def label_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: which labels and borders its kept entities have where people marked something."""
+    t = Tables(spark, data_dir)
+    gold = _gold(t)
+    evals = S.ok_pairs(t.run_rows).join(gold.select("post_id").distinct(), "post_id", "left_semi")
+    asked = S.run_label_arrays(t.ner_runs, t.label_sets).select("run_id", F.explode("labels").alias("label"))
+    found = (_clean(t, above_threshold=True).join(evals, ["run_id", "post_id"], "left_semi")
+             .join(asked, ["run_id", "label"], "left_semi"))
+    marked = gold.join(evals, "post_id").join(asked.withColumn("asked", F.lit(True)), ["run_id", "label"], "left")
+    return span_confusions(marked.fillna(False, "asked"), found)
+
+
+def calibrate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored entity with the chance that it is right, learned per model from the annotated posts."""
+    t = Tables(spark, data_dir)
+    gold = _gold(t)
+    spans = _clean(t, above_threshold=False).join(t.ner_runs.select("run_id", "model_ref"), "run_id")
+    evals = S.ok_pairs(t.run_rows).join(gold.select("post_id").distinct(), "post_id", "left_semi")
+    known = spans.join(evals, ["run_id", "post_id"], "left_semi").join(
+        gold.withColumn("right", F.lit(True)), ["post_id", "start", "end", "label"], "left").fillna(False, "right")
+    return calibrate_scores(spans.select("span_id", "run_id", "model_ref", "score"), known)
+
+
 def lexicon_from_gold(spark: SparkSession, data_dir: str, min_votes: int = 3, min_share: float = 0.8) -> DataFrame:
     """Dictionary entries learned from gold: texts that annotators consistently label one way."""
     gold = Tables(spark, data_dir).gold_spans.distinct()
@@ -562,3 +586,29 @@ SELECT *, n_near / n_spans AS near_share,
        n_near / n_spans - lag(n_near / n_spans) OVER (PARTITION BY run_id, label ORDER BY hour) AS change
 FROM hourly
 """
+
+
+LABEL_CONFUSIONS_SQL = CLEAN_SPANS_SQL_PREFIX + """
+, gold AS (SELECT DISTINCT post_id, start, "end", label FROM gold_spans),
+evals AS (SELECT * FROM ok WHERE post_id IN (SELECT post_id FROM gold)),
+labs AS (SELECT * FROM rl WHERE NOT regexp_matches(label, '^\\s*$')),
+found AS (SELECT k.* FROM kept k SEMI JOIN evals USING (run_id, post_id) SEMI JOIN labs USING (run_id, label)),
+marked AS (SELECT e.run_id, g.* FROM gold g JOIN evals e USING (post_id)),
+pairs AS (
+  SELECT m.run_id, m.post_id, m.start, m."end", m.label, f.label AS found_label, f.span_id,
+         f.start = m.start AND f."end" = m."end" AS same_border, f.score,
+         least(f."end", m."end") - greatest(f.start, m.start) AS shared
+  FROM marked m JOIN found f USING (run_id, post_id)
+  WHERE least(f."end", m."end") > greatest(f.start, m.start)),
+best AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (
+    PARTITION BY run_id, post_id, start, "end", label
+    ORDER BY shared DESC, same_border DESC, found_label = label DESC, score DESC, span_id) = 1),
+matches AS (
+  SELECT m.run_id, m.label AS gold_label, b.found_label, b.same_border
+  FROM marked m SEMI JOIN labs USING (run_id, label)
+  LEFT JOIN best b USING (run_id, post_id, start, "end", label)
+  UNION ALL
+  SELECT run_id, NULL, label, NULL FROM found WHERE span_id NOT IN (SELECT span_id FROM pairs))
+SELECT run_id, gold_label, found_label, same_border, count(*) AS n FROM matches GROUP BY ALL
+"""

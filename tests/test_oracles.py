@@ -25,6 +25,7 @@ CASES = [
     (runs.merge_run_annotations, runs.MERGE_RUN_ANNOTATIONS_SQL),
     (runs.compare_run_pairs, runs.COMPARE_RUN_PAIRS_SQL),
     (runs.gold_evaluation, runs.GOLD_EVALUATION_SQL),
+    (runs.label_confusions, runs.LABEL_CONFUSIONS_SQL),
     (runs.annotator_agreement, runs.ANNOTATOR_AGREEMENT_SQL),
     (rows.filter_text_regex, rows.FILTER_TEXT_REGEX_SQL),
     (rows.filter_text_literal, rows.FILTER_TEXT_LITERAL_SQL),
