@@ -6,7 +6,8 @@ beginnings, and texts are never shuffled.
 
 1. A count-min sketch counts the digests of all beginnings.  It never counts too
    little: a beginning counted once belongs to one conversation, and so does
-   everything after it.  Such tails are complete where they are.
+   everything after it.  Such tails are complete where they are.  It may count
+   too much, so a beginning that seems shared can continue one that is not.
 2. Only beginnings that may be shared are shuffled and grouped exactly.
 3. Each node is charged to its smallest conversation.  Sums over a subtree are then
    sums over its members, each counting the nodes charged to it from there on.
@@ -185,7 +186,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
     of_shared = (
         nodes.join(named.where("is_end is null").select(*_NODE, "parent_conv_id"), _NODE, "left")
         .join(children, _NODE, "left").join(sums, _NODE).join(_id_digests(shared.where("is_end = 1")), _NODE, "left")
-        .withColumns({"n_children": F.coalesce("n_children", F.lit(0)), "ends_sha256": F.coalesce("ends_sha256", no_ids)}))
+        .withColumns({"parent_conv_id": F.when((F.col("parent_times") == 1) & (F.col("depth") > 0), F.col("conv_id"))
+                      .otherwise(F.col("parent_conv_id")),
+                      "n_children": F.coalesce("n_children", F.lit(0)), "ends_sha256": F.coalesce("ends_sha256", no_ids)}))
     tails = (
         named.where("is_end is not null").select("conv_id", "depth", "parent_conv_id", "is_end")
         .union(alone.where("parent_times = 1 or depth = 0").select(

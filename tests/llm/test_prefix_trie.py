@@ -48,6 +48,15 @@ def test_equals_brute_force(spark, width):
     assert _ordered(got) == _ordered(_brute_force(conversations))
 
 
+def test_beginnings_counted_too_often_keep_their_parents(spark):
+    """In long conversations that soon differ, a small sketch takes some beginnings for shared that continue a lone one."""
+    rng = random.Random(3)
+    conversations = {c: [("user", rng.choice("ab"))] + [("user", f"{c} {i}") for i in range(30)] for c in range(12)}
+    rows = [(c, i, *turn) for c, turns in conversations.items() for i, turn in enumerate(turns)]
+    got = conversation_trie(spark.createDataFrame(rows, SCHEMA), width=512).collect()
+    assert _ordered(got) == _ordered(_brute_force(conversations))
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000
     rows = [(1, None, "user", "a"), (1, 0, None, None), (1, 0, "", ""), (2, 5, "user", "a"), (2, 7, "user", long),
