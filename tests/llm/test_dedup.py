@@ -143,6 +143,15 @@ def test_join_refuses_thresholds_that_signatures_miss():
         NgramJoin(percent=79)
 
 
+def test_long_regular_words_differ(spark):
+    """Made up for the test: words of a Thue-Morse sequence and its opposite have equal polynomial hashes modulo 2**64."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, f"one two {word} four five"), (2, f"one two {other} four five"), (3, word), (4, other), (5, other.upper())]
+    got = {r.doc_id: r.component_id for r in ngram_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+
+
 def test_sets_with_the_same_code_keep_their_own_links(spark):
     def grams(first):
         return np.arange(first, first + 10, dtype=">u8").tobytes()
