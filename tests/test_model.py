@@ -1,8 +1,12 @@
 """The model adapter: mini-batches, word windows, offsets, thresholds and per-row errors."""
 
+import os
 import re
+import subprocess
 import sys
+from pathlib import Path
 
+import pyspark
 from pyspark import cloudpickle
 
 from tagweave.operators.annotate import annotate
@@ -70,3 +74,39 @@ def test_model_extractor_in_spark(spark):
     assert out[2]["name"] == "" and out[2]["status"] == "error" and "model failed" in out[2]["error"]
     assert out[3]["name"] == "" and out[3]["status"] == "ok"
     assert out[4]["status"] == "error" and out[4]["error"] == "input too long"
+
+
+ON_A_CLUSTER = """
+import sys
+from tagweave.operators.annotate import annotate
+from tagweave.operators.extractors import ModelExtractor
+from tagweave.session import build_session
+
+class Words:
+    def __init__(self, folder):
+        self.words = open(folder + "/words").read().split()
+
+    def predict_entities(self, text, labels, threshold):
+        return [{"start": text.index(w), "end": text.index(w) + len(w), "label": "word"} for w in self.words if w in text]
+
+spark = build_session("local-cluster[2,1,1024]", extra={"spark.driver.host": "127.0.0.1"})
+texts = spark.createDataFrame([("a red house",)], "text string").repartition(2)
+for _ in range(2):
+    model = ModelExtractor.from_folder(spark, sys.argv[1], Words)
+    assert [r.word for r in annotate(texts, "text", ["word"], model, 0.5).collect()] == ["red"]
+spark.stop()
+"""
+
+
+def test_a_model_folder_reaches_the_workers_of_a_cluster(tmp_path):
+    folder = tmp_path / "my model"
+    folder.mkdir()
+    (folder / "words").write_text("red blue")
+    home = tmp_path / "spark"  # workers keep their logs there
+    home.mkdir()
+    for part in Path(pyspark.__file__).parent.iterdir():
+        if part.name != "work":
+            (home / part.name).symlink_to(part)
+    done = subprocess.run([sys.executable, "-c", ON_A_CLUSTER, f"{folder}"], capture_output=True, text=True, timeout=300,
+                          env=os.environ | {"SPARK_HOME": f"{home}", "PYTHONPATH": os.pathsep.join(sys.path)})
+    assert done.returncode == 0, done.stderr[-3000:]
