@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tagweave.operators.annotate import spread_by
 from tagweave.plans import files as FJ
 from tagweave.sinks.csv import read_csv, write_csv
 from tagweave.sinks.folders import write_per_file
@@ -209,3 +210,14 @@ def test_unreadable_workbooks_are_reported(spark):
     bad = {r.upload_id for r in FJ.unreadable_workbooks(spark, d).collect()}
     status = {r.upload_id for r in FJ.upload_file_status(spark, d).collect() if r.reason == "unreadable workbook"}
     assert bad == status
+
+
+def test_a_task_meets_few_files(spark):
+    """300 small files and a large one: files have about one task each, and no task has most of the rows."""
+    rows = spark.range(12_000).select("id", F.when(F.col("id") % 2 == 0, "large.csv").otherwise(
+        F.concat((F.col("id") % 600).cast("string"), F.lit(".csv"))).alias("file")).coalesce(1)
+    placed = spread_by(rows, "file", "id").withColumn("task", F.spark_partition_id())
+    tasks = placed.select("task").distinct().count()
+    assert tasks >= 4
+    assert placed.select("task", "file").distinct().count() <= 301 + tasks
+    assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < 3_000
