@@ -7,7 +7,15 @@ import zipfile
 from collections import defaultdict
 
 from tagweave.plans import files
-from tagweave.sinks.xlsx import Workbook, exported_file, read_sheet_columns, read_xlsx_folder, write_fitted_workbooks
+from tagweave.sinks.xlsx import (
+    Workbook,
+    exported_file,
+    read_sheet_columns,
+    read_xlsx_folder,
+    sheet_rows,
+    workbook_bytes,
+    write_fitted_workbooks,
+)
 from tagweave.sources.tables import read_table
 
 
@@ -69,3 +77,11 @@ def test_exported_posts(spark, scratch, tiny_dir):
         "post_id", "text", "email", "ip_address", "phone_number", "license", "url", "dosage"]
     book = next(os.path.join(d, f) for d, _, names in os.walk(scratch + "/out/workbooks") for f in names if f.endswith(".xlsx"))
     assert zipfile.ZipFile(book).testzip() is None
+
+
+def test_rows_are_read_without_holding_the_sheet():
+    content = workbook_bytes(["id", "text"], [(i, f"{i} " * 100) for i in range(20_000)])
+    tracemalloc.start()
+    assert sum(len(row["text"]) for row in sheet_rows(content)) == sum(len(f"{i} ") * 100 for i in range(20_000))
+    assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    tracemalloc.stop()
