@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from tagweave.llm.license_scan import TEMPLATES, scan_licenses
 from tagweave.llm.packing import best_fit, pack
 from tagweave.llm.quality_rules import keep_good_documents, measure_quality
 from tagweave.llm.tool_calls import link_tool_calls
-from tagweave.llm.toxicity import fit_toxicity, score_toxicity
+from tagweave.llm.toxicity import BUCKETS, ToxicityModel, fit_toxicity, score_toxicity
 from tagweave.llm.warc import read_warc, write_warc
 from tagweave.session import scratch_path
 
@@ -139,6 +140,13 @@ def test_archive_round_trip_is_deterministic(spark):
     assert files[0] == files[1] and len(files[0]) > 4
 
 
+@pytest.mark.parametrize("text", ["vitamin b", "a", "x\ny", "ends in ab", "", "one."])
+def test_a_text_scores_the_same_at_the_end_of_a_slice(text):
+    model = ToxicityModel(np.random.default_rng(5).normal(size=BUCKETS).astype(np.float32), 0.0)
+    alone, = model.scores(pa.array([text]))
+    assert alone == pytest.approx(model.scores(pa.array([text, "more words"]))[0], abs=1e-5)
+
+
 def test_toxicity_on_held_out_misspellings(spark):
     """The insults are made up, so are their misspellings in the held-out texts."""
     pick = random.Random(4)
