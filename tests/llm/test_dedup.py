@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -169,3 +170,14 @@ def test_windows_differ_if_any_bit_of_a_word_does():
     assert len(text) == len(start) == 0
     text, start = repeated_passages.repeated_suffixes([words.tobytes(), other[:20].tobytes() * 2, words.tobytes()], 35)
     assert sorted(zip(text.tolist(), start.tolist(), strict=True)) == [(t, s) for t in (0, 2) for s in range(6)]
+
+
+def test_sorting_a_full_group_of_suffixes_takes_little_memory():
+    codes = np.random.default_rng(2).integers(0, 1 << 63, (repeated_passages.GROUP_PLACES, 48)).astype(np.uint64)
+    texts = [row.tobytes() for row in codes]
+    tracemalloc.start()
+    try:
+        repeated_passages.repeated_suffixes(texts, 35)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
