@@ -12,6 +12,7 @@ from tagweave.sinks.xlsx import (
     exported_file,
     read_sheet_columns,
     read_xlsx_folder,
+    sheet_columns,
     sheet_rows,
     workbook_bytes,
     write_fitted_workbooks,
@@ -85,3 +86,29 @@ def test_rows_are_read_without_holding_the_sheet():
     assert sum(len(row["text"]) for row in sheet_rows(content)) == sum(len(f"{i} ") * 100 for i in range(20_000))
     assert tracemalloc.get_traced_memory()[1] < 2_000_000
     tracemalloc.stop()
+
+
+def test_many_folders_are_read_by_few_tasks(spark, scratch):
+    for i in range(100):
+        os.mkdir(f"{scratch}/{i}")
+        with open(f"{scratch}/{i}/book.xlsx", "wb") as f:
+            f.write(workbook_bytes(["text"], [("x" * i,)] * i))
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "reading workbooks")
+    got = read_sheet_columns(spark, scratch).withColumn("file", exported_file("path")).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert {(int(r.file), r.n_rows, r.longest) for r in got} == {(i, i, max(i, 4)) for i in range(100)}
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds}
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) <= 4 * context.defaultParallelism
+
+
+def test_columns_of_odd_texts():
+    texts = ["a<b>&amp;\r\n_x0041_", "", None, "\x01" * 9 + "\r" + "&" * 12 + "\n" + "<" * 5, "é" * 32_767]
+    for n in range(1, len(texts) + 1):
+        rows = [(i, t, True, *[t] * 8) for i, t in enumerate(texts[:n])]
+        got = sheet_columns(io.BytesIO(workbook_bytes([*"abcdefghij", "k & <l>"], rows, [5.5] * 11)))
+        longest = [1, [9, 9, 9, 12, 32_767][n - 1], 1]
+        assert [(c["column_no"], c["n_rows"], c["longest"], c["width"]) for c in got] == [
+            (i + 1, n, (longest + [longest[1]] * 8)[i], 5.5) for i in range(11)]
+        assert got[-1]["column_name"] == "k & <l>"
