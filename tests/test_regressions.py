@@ -9,6 +9,7 @@ from sample_tables import sf_dir
 
 from tagweave.operators.annotate import extract_distinct, extract_entities
 from tagweave.operators.extractors import LexiconExtractor, ModelExtractor, PatternExtractor
+from tagweave.operators.rows import latest_versions
 from tagweave.operators.windows import word_windows
 from tagweave.plans import learning, rows, streams
 from tagweave.sources.tables import read_table
@@ -65,6 +66,24 @@ def test_samples_choose_ids_before_they_fetch_texts(spark):
     assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange hashpartitioning")
 
 
+def test_latest_versions_shuffle_whole_rows_once(spark):
+    got = latest_versions(read_table(spark, sf_dir("0.001"), "posts"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # Partial results with whole rows that are merged and sent on would be shuffled again.
+    assert "partial_max_by" in plan and "merge_max_by" not in plan
+
+
+def test_latest_versions_of_odd_rows(spark):
+    given = [(1, 5, "old"), (1, 7, "new"), (1, 7, "new"), (1, None, "undated"), (2, 3, None), (2, 3, None),
+             (3, None, "never dated"), (None, 4, "no id"), (None, 6, "no id, newer")]
+    df = spark.createDataFrame(given, "post_id long, ingested_at long, text string").repartition(3)
+    got = latest_versions(df)
+    assert {tuple(r) for r in got.collect()} == {
+        (1, 7, "new", 2, 4), (2, 3, None, 1, 2), (None, None, None, 0, 1), (None, 6, "no id, newer", 2, 2)}
+    assert [f.nullable for f in got.schema][-2:] == [False, False]
+    assert latest_versions(df.limit(0)).count() == 0
+
+
 def test_windows_of_a_very_long_text(spark):
     df = spark.createDataFrame([(1, "ab\N{IDEOGRAPHIC SPACE}" * 400_000), (2, ""), (3, None)], "id int, text string")
     start = time.time()
